@@ -12,6 +12,8 @@ combines map-side, so an entry with very many edits costs no more than others.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -198,9 +200,17 @@ def apply_edits(my_movies: DataFrame, edits: DataFrame) -> DataFrame:
     return untouched.unionByName(edited)
 
 
+def utc_micros(instant) -> int:
+    """Microseconds since the epoch of a UTC wall-clock text or a datetime (naive means UTC)."""
+    t = datetime.fromisoformat(instant) if isinstance(instant, str) else instant
+    if t.tzinfo is None:
+        t = t.replace(tzinfo=timezone.utc)
+    return (t - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
+
+
 def state_as_of(my_movies: DataFrame, edits: DataFrame, as_of) -> DataFrame:
     """The collection as it stood at ``as_of``: only edits made by then apply."""
-    return apply_edits(my_movies, edits.where(F.col("edited_at") <= F.lit(as_of).cast("timestamp")))
+    return apply_edits(my_movies, edits.where(F.unix_micros("edited_at") <= F.lit(utc_micros(as_of))))
 
 
 def append_batch(my_movies: DataFrame, edits: DataFrame, last_id: int | None = None) -> DataFrame:
@@ -229,8 +239,24 @@ def append_batch(my_movies: DataFrame, edits: DataFrame, last_id: int | None = N
     )
 
 
+DAY_US = 86_400_000_000
+HOUR_US = 3_600_000_000
+
+
 def month_of(ts: str = "edited_at") -> Column:
-    return F.date_trunc("month", F.col(ts))
+    """First instant of the UTC calendar month of ``ts``, whatever the session time zone.
+
+    The instant is turned into a UTC day number, truncated to the month as a
+    date (dates carry no zone) and turned back into an instant.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / DAY_US).cast("int"))
+    first = F.unix_date(F.trunc(day, "month")).cast("bigint")
+    return F.timestamp_micros(first * DAY_US)
+
+
+def hour_of(ts: str = "edited_at") -> Column:
+    """``ts`` cut down to the whole UTC hour."""
+    return F.timestamp_micros(F.floor(F.unix_micros(F.col(ts)) / HOUR_US).cast("bigint") * HOUR_US)
 
 
 def activity_by_month(edits: DataFrame) -> DataFrame:
