@@ -15,9 +15,10 @@ own folder and then a commit marker; a restarted batch ``n`` rewrites the
 same folder from the same input.
 
 **Hourly counts.** Edits count when they arrived at most a day after they were
-made. The event-time watermark trails the newest edit by a day; because edits
-arrive in arrival order, an edit that counts is never behind the watermark, so
-the counts are exact. Each batch writes the windows it changed with their
+made. Here the one watermark is on ``edited_at`` and trails the newest edit by
+a day; because edits arrive in arrival order, an edit that counts is never
+behind the watermark, so the counts are exact, and windows behind it leave
+the state. Each batch writes the windows it changed with their
 running totals; the newest row of each window is its count.
 """
 
@@ -35,16 +36,18 @@ STATE_COLUMNS = ["my_id", "edited_at", "edit_id", "deleted", "movie_id", "locati
 DAY = "24 hours"
 
 
-def edit_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """The edit feed files under ``source`` as a stream, re-deliveries dropped."""
+def edit_stream(
+    spark: SparkSession, source: str, files_per_batch: int | None = None, event_time: str = "received_at"
+) -> DataFrame:
+    """The edit feed files under ``source`` as a stream, re-deliveries dropped.
+
+    A stream carries one watermark, on ``event_time`` with a day's delay; it
+    bounds both the dedup state and any windowed state downstream.
+    """
     reader = spark.readStream.schema(SCHEMAS["collection_edits"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return (
-        reader.parquet(source)
-        .withWatermark("received_at", DAY)
-        .dropDuplicatesWithinWatermark(["edit_id"])
-    )
+    return reader.parquet(source).withWatermark(event_time, DAY).dropDuplicatesWithinWatermark(["edit_id"])
 
 
 def _batch_name(batch_id: int) -> str:
@@ -145,13 +148,15 @@ def apply_edit_stream(
 
 
 def hourly_edit_counts(edits: DataFrame) -> DataFrame:
-    """Streaming counts per (UTC hour of editing, normalised op) of edits at most a day late."""
+    """Streaming counts per (UTC hour of editing, normalised op) of edits at most a day late.
+
+    ``edits`` must carry its watermark on ``edited_at`` (see :func:`edit_stream`).
+    """
     on_time = edits.where(
         F.unix_micros("received_at") - F.unix_micros("edited_at") <= F.lit(24 * 3600 * 1_000_000)
     )
     return (
-        on_time.withWatermark("edited_at", DAY)
-        .groupBy(F.window("edited_at", "1 hour").alias("w"), norm_op("op").alias("op"))
+        on_time.groupBy(F.window("edited_at", "1 hour").alias("w"), norm_op("op").alias("op"))
         .agg(F.count(F.lit(1)).alias("edits"))
         .select(hour_of("w.start").alias("window_start"), "op", "edits")
     )
@@ -175,7 +180,7 @@ def count_edit_stream(
         touch(spark, f"{root}/{COMMITS}/{name}")
 
     writer = (
-        hourly_edit_counts(edit_stream(spark, source, files_per_batch))
+        hourly_edit_counts(edit_stream(spark, source, files_per_batch, event_time="edited_at"))
         .writeStream.outputMode("update")
         .foreachBatch(emit)
         .option("checkpointLocation", checkpoint)
