@@ -370,6 +370,12 @@ def approx_top_costar_pairs(spark: SparkSession, folder: str, k: int = 100) -> D
     return costars.top_costar_pairs(roles, k)
 
 
+NAME_PREFIX_SQL = """
+SELECT actor_id, first_name || ' ' || last_name AS full_name FROM actors
+WHERE starts_with(lower(regexp_replace(first_name || ' ' || last_name, '^[\\s\\x0b\\x{85}\\pZ]+|[\\s\\x0b\\x{85}\\pZ]+$', '', 'g')), 'mir')
+"""
+
+
 def actor_name_search(spark: SparkSession, folder: str, prefix: str = "Mir") -> DataFrame:
     (actors,) = _t(spark, folder, "actors")
     return cat.actor_name_search(actors, prefix)
@@ -387,6 +393,14 @@ def movie_genre_list(spark: SparkSession, folder: str) -> DataFrame:
     return cat.movie_genre_list(movies, genres)
 
 
+NORMALIZED_GENRES_SQL = """
+WITH c AS (SELECT genre, lower(regexp_replace(genre, '^[\\s\\x0b\\x{85}\\pZ]+|[\\s\\x0b\\x{85}\\pZ]+$', '', 'g')) AS k, count(*) AS n FROM genres WHERE genre IS NOT NULL GROUP BY 1, 2),
+ch AS (SELECT DISTINCT ON (k) k, regexp_replace(genre, '^[\\s\\x0b\\x{85}\\pZ]+|[\\s\\x0b\\x{85}\\pZ]+$', '', 'g') AS chosen FROM c ORDER BY k, n DESC, genre)
+SELECT g.movie_id, CASE WHEN g.genre IS NOT NULL THEN ch.chosen END AS genre
+FROM genres g LEFT JOIN ch ON lower(regexp_replace(g.genre, '^[\\s\\x0b\\x{85}\\pZ]+|[\\s\\x0b\\x{85}\\pZ]+$', '', 'g')) = ch.k
+"""
+
+
 def genres_normalized(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the genre table with one spelling per label to ``output``; return it."""
     (genres,) = _t(spark, folder, "genres")
@@ -459,11 +473,22 @@ def approx_rank_quantiles_by_genre(spark: SparkSession, folder: str) -> DataFram
     return sketches.approx_rank_quantiles_by_genre(genres, movies)
 
 
+RANKED_MOVIES_SQL = """
+SELECT movie_id, name, rank FROM movies ORDER BY rank DESC NULLS LAST, movie_id
+"""
+
+
 def movie_rank_listing(spark: SparkSession, folder: str) -> DataFrame:
     (movies,) = _t(spark, folder, "movies")
     return cat.movie_rank_listing(movies)
 
 
+RANKED_MOVIES_PAGE_SQL = """
+SELECT * FROM (SELECT row_number() OVER (ORDER BY rank DESC NULLS LAST, movie_id) AS position, movie_id, name, rank FROM movies)
+WHERE position BETWEEN 101 AND 150 ORDER BY position
+"""
+
+
 def movie_listing_page(spark: SparkSession, folder: str, page: int = 3, page_size: int = 50) -> DataFrame:
     (movies,) = _t(spark, folder, "movies")
     return cat.movie_listing_page(movies, page, page_size)
