@@ -9,8 +9,10 @@ maps them to the owner's rating. Predictions are clipped to the rating scale.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,29 +43,58 @@ def movie_features(movies: DataFrame, genres: DataFrame) -> DataFrame:
     ).drop("genre_labels")
 
 
-def _pipeline(reg: float) -> Pipeline:
-    return Pipeline(
-        stages=[
-            CountVectorizer(inputCol="labels", outputCol="genre_vec", binary=True, minDF=1.0),
-            VectorAssembler(
-                inputCols=["rank_value", "unrated", "year_value", "no_year", "genre_vec"], outputCol="features"
-            ),
-            LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0),
-        ]
-    )
+BASE_FEATURES = ["rank_value", "unrated"]
+ALL_FEATURES = ["rank_value", "unrated", "year_value", "no_year", "genre_vec"]
+
+
+def vectorized(features: DataFrame) -> DataFrame:
+    """``features`` with ``genre_vec``, a multi-hot vector over every catalog genre label.
+
+    The vocabulary is learned from the catalog, not from ratings, so it can be
+    fixed before any training split.
+    """
+    vocabulary = CountVectorizer(inputCol="labels", outputCol="genre_vec", binary=True).fit(features)
+    return vocabulary.transform(features)
 
 
 def training_rows(my_movies: DataFrame, features: DataFrame) -> DataFrame:
-    """Rated entries of known movies, with their features and ``label``."""
+    """Rated entries of known movies, with their features and ``label``.
+
+    One row per rated entry: as large as the collection, not the catalog, so
+    it is cached for the repeated fits of model selection.
+    """
     return (
         my_movies.where(F.col("personal_rating").isNotNull())
         .select("my_id", "movie_id", F.col("personal_rating").alias("label"))
         .join(features, "movie_id")
+        .cache()
     )
 
 
-def fit(train: DataFrame, reg: float = 0.1) -> PipelineModel:
-    return _pipeline(reg).fit(train)
+def fit(train: DataFrame, reg: float = 0.3, folds: int = 3, seed: int = 7) -> PipelineModel:
+    """Fit the taste model, choosing features and regularisation by k-fold error.
+
+    With a few hundred rated entries, genre and year effects are often smaller
+    than the noise they add, so the rating-only model competes with the full
+    one; cross-validation on the training entries picks between them.
+    """
+    assembler = VectorAssembler(inputCols=ALL_FEATURES, outputCol="features")
+    regression = LinearRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0)
+    grid = (
+        ParamGridBuilder()
+        .addGrid(assembler.inputCols, [BASE_FEATURES, ALL_FEATURES])
+        .addGrid(regression.regParam, [0.0, reg])
+        .build()
+    )
+    search = CrossValidator(
+        estimator=Pipeline(stages=[assembler, regression]),
+        estimatorParamMaps=grid,
+        evaluator=RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse"),
+        numFolds=folds,
+        seed=seed,
+        parallelism=4,
+    )
+    return search.fit(train).bestModel
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -72,13 +103,13 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return out.withColumn("predicted_rating", F.least(F.greatest(F.col("prediction"), F.lit(LOW)), F.lit(HIGH)))
 
 
-def held_out_error(my_movies: DataFrame, features: DataFrame, held_out: F.Column, reg: float = 0.1) -> DataFrame:
+def held_out_error(my_movies: DataFrame, features: DataFrame, held_out: F.Column, reg: float = 0.3) -> DataFrame:
     """RMSE on held-out rated entries of the model and of predicting the training mean.
 
     ``held_out`` selects the evaluation entries; the model is trained on the
     other rated entries only.
     """
-    rows = training_rows(my_movies, features)
+    rows = training_rows(my_movies, vectorized(features))
     train, test = rows.where(~held_out), rows.where(held_out)
     model = fit(train, reg)
     mean = train.agg(F.avg("label").alias("mean"))
@@ -90,21 +121,21 @@ def held_out_error(my_movies: DataFrame, features: DataFrame, held_out: F.Column
     )
 
 
-def predict_unrated(my_movies: DataFrame, movies: DataFrame, genres: DataFrame, reg: float = 0.1) -> DataFrame:
+def predict_unrated(my_movies: DataFrame, movies: DataFrame, genres: DataFrame, reg: float = 0.3) -> DataFrame:
     """``(my_id, predicted_rating)`` for entries without a personal rating whose movie is known."""
-    features = movie_features(movies, genres)
+    features = vectorized(movie_features(movies, genres))
     model = fit(training_rows(my_movies, features), reg)
     unrated = my_movies.where(F.col("personal_rating").isNull()).select("my_id", "movie_id").join(features, "movie_id")
     return predict(model, unrated).select("my_id", "predicted_rating")
 
 
-def recommend(my_movies: DataFrame, movies: DataFrame, genres: DataFrame, k: int = 20, reg: float = 0.1) -> DataFrame:
+def recommend(my_movies: DataFrame, movies: DataFrame, genres: DataFrame, k: int = 20, reg: float = 0.3) -> DataFrame:
     """The k catalog movies not in the collection with the highest predicted personal rating.
 
     Every catalog movie is scored on the executors; the top k is a sorted limit
     (a top-k per task, then a merge of those).
     """
-    features = movie_features(movies, genres)
+    features = vectorized(movie_features(movies, genres))
     model = fit(training_rows(my_movies, features), reg)
     candidates = features.join(my_movies.select("movie_id"), "movie_id", "left_anti")
     scored = predict(model, candidates).join(movies.select("movie_id", "name", "year", "rank"), "movie_id")

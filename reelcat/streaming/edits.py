@@ -147,6 +147,13 @@ def apply_edit_stream(
     return writer.start()
 
 
+HOURLY_EDIT_COUNTS_SQL = """
+WITH e AS (SELECT DISTINCT ON (edit_id) *, lower(regexp_replace(op, '^[\\s\\x0b\\x{85}\\pZ]+|[\\s\\x0b\\x{85}\\pZ]+$', '', 'g')) AS o FROM collection_edits)
+SELECT date_trunc('hour', edited_at) AS window_start, o AS op, count(*) AS edits
+FROM e WHERE epoch_us(received_at) - epoch_us(edited_at) <= 86400000000 GROUP BY 1, 2
+"""
+
+
 def hourly_edit_counts(edits: DataFrame) -> DataFrame:
     """Streaming counts per (UTC hour of editing, normalised op) of edits at most a day late.
 
