@@ -33,10 +33,11 @@ def file_lines(files: DataFrame) -> DataFrame:
 
 def arriving_files(spark: SparkSession, watched: str, files_per_batch: int | None = None) -> DataFrame:
     """Files matching ``roles_*.csv`` under ``watched`` as a stream of ``(file_name, value)``."""
-    reader = spark.readStream.option("wholetext", True).option("pathGlobFilter", "roles_*.csv")
+    reader = spark.readStream.option("pathGlobFilter", "roles_*.csv")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(watched).select(F.col("_metadata.file_name").alias("file_name"), "value")
+    # ``text`` sets wholetext itself (default False), so it is passed here, not as an option.
+    return reader.text(watched, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), "value")
 
 
 def ingest_batch(files: DataFrame) -> tuple[DataFrame, DataFrame]:
