@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcat.operators.common import running_totals, top_k_per_group
+from reelcat.operators.common import running_totals, spread, top_k_per_group
 from reelcat.functions.columns import (
     exact_mean,
     fold,
@@ -97,22 +97,20 @@ def co_stars(roles: DataFrame, actors: DataFrame, k: int = 20) -> DataFrame:
     """The k most frequent pairs of actor names credited in one movie.
 
     Pairs are formed per movie with the lower id first; an actor with m credits
-    and one with n credits in a movie add m * n. Pairs are first counted by id
-    pair, then names are attached and counts summed again per name pair, since
-    namesakes merge into one name pair.
+    and one with n credits in a movie add m * n. Names are attached to the
+    credits (one row per actor and movie) before pairing, so the pairs are
+    counted once, by name pair, with partial sums map-side; namesakes merge.
     """
-    known = credit_multiplicity(roles).join(actors.select("actor_id"), "actor_id", "left_semi")
-    a = known.select("movie_id", F.col("actor_id").alias("id1"), F.col("n").alias("n1"))
-    b = known.select("movie_id", F.col("actor_id").alias("id2"), F.col("n").alias("n2"))
-    by_ids = (
+    names = actors.select("actor_id", full_name().alias("nm"))
+    known = credit_multiplicity(roles).join(names, "actor_id")
+    a = spread(known.select("movie_id", F.col("actor_id").alias("id1"), F.col("n").alias("n1"), F.col("nm").alias("actor1")),
+               "movie_id", "id1")
+    b = known.select("movie_id", F.col("actor_id").alias("id2"), F.col("n").alias("n2"), F.col("nm").alias("actor2"))
+    by_names = (
         a.join(b, (a.movie_id == b.movie_id) & (a.id1 < b.id2))
-        .groupBy("id1", "id2")
-        .agg(F.sum(F.col("n1") * F.col("n2")).alias("c"))
+        .groupBy("actor1", "actor2")
+        .agg(F.sum(F.col("n1") * F.col("n2")).alias("shared_movies"))
     )
-    names = actors.select("actor_id", full_name().alias("nm"))
-    n1 = names.select(F.col("actor_id").alias("id1"), F.col("nm").alias("actor1"))
-    n2 = names.select(F.col("actor_id").alias("id2"), F.col("nm").alias("actor2"))
-    by_names = by_ids.join(n1, "id1").join(n2, "id2").groupBy("actor1", "actor2").agg(F.sum("c").alias("shared_movies"))
     order = [F.col("shared_movies").desc(), F.col("actor1").asc_nulls_last(), F.col("actor2").asc_nulls_last()]
     return by_names.orderBy(*order).limit(k)
 
@@ -120,7 +118,7 @@ def co_stars(roles: DataFrame, actors: DataFrame, k: int = 20) -> DataFrame:
 def costar_pairs_by_id(roles: DataFrame) -> DataFrame:
     """Shared movies for every pair of actor ids credited together, lower id first."""
     am = roles.select("actor_id", "movie_id").distinct()
-    a = am.select("movie_id", F.col("actor_id").alias("actor_a"))
+    a = spread(am.select("movie_id", F.col("actor_id").alias("actor_a")), "movie_id", "actor_a")
     b = am.select("movie_id", F.col("actor_id").alias("actor_b"))
     return (
         a.join(b, (a.movie_id == b.movie_id) & (a.actor_a < b.actor_b))

@@ -31,6 +31,21 @@ def top_k_per_group(
     return first.withColumn(place, F.row_number().over(w2).cast("int")).where(F.col(place) <= k)
 
 
+def spread(df: DataFrame, *cols: str, partitions: int | None = None) -> DataFrame:
+    """Hash-partition ``df`` on ``cols`` into the session's shuffle partitions.
+
+    Used on the probe side of a join that multiplies rows (pairs within a
+    movie): the input may be small enough for adaptive execution to coalesce
+    it into one partition, which would then produce every pair in one task.
+    An explicit partition count is never coalesced, and hashing on the member
+    column as well as the group splits a hot group over many tasks. When the
+    other side is too large to broadcast, the join shuffles both sides on the
+    group key and adaptive skew handling splits a hot group instead.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols)
+
+
 def running_totals(df: DataFrame, key: list[str], order: str, specs: dict[str, tuple[Column, str]],
                    block_bits: int = 16) -> DataFrame:
     """Inclusive running ``sum`` or ``max`` per ``key`` in ascending ``order``.
