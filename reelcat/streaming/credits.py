@@ -43,8 +43,9 @@ def arriving_files(spark: SparkSession, watched: str, files_per_batch: int | Non
 def ingest_batch(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Credit rows of the valid files and the quarantine list of the invalid ones."""
     lines = file_lines(files)
-    validation = delivery.validate_files(lines)
-    credits = delivery.load_roles(lines, validation)
+    classified = delivery.classify_lines(lines)
+    validation = delivery.validate_files(lines, classified)
+    credits = delivery.load_roles(lines, validation, classified)
     quarantine = validation.where(~F.col("valid")).select("file_name", "first_bad_line")
     return credits.select(*CREDIT_COLUMNS), quarantine
 
