@@ -12,91 +12,142 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcat.llm import simple8b
 from reelcat.llm.store import file_system, new_folder, written
-from reelcat.llm.words import words
+from reelcat.llm.words import WHITE_SPACE, words
 
 #: Blocks that are written or read at a time.
 AT_ONCE = 256
 NO_ID = -1 << 63
 
 
+#: Texts are encoded in slices of about this many bytes, which bounds a task's memory.
+SLICE_BYTES = 6 << 20
+#: Pieces of words whose ids a worker remembers.
+REMEMBERED = 400_000
+
+#: Bytes of a-z and of letters from U+00C0 to U+024F and U+0400 to U+047F; three in there are treated as others.
+_LETTER = np.isin(np.arange(256), [*range(97, 123), *range(0x80, 0xC0), *range(0xC3, 0xCA), 0xD0, 0xD1])
+_NOT_LETTERS = (0xC397, 0xC3B7, 0xC4B0)  # the signs for times and divide; a letter that lower case makes two of
+_MARK = np.isin(np.arange(256), [b for b in range(0x21, 0x7F) if not chr(b).isalnum() and b != 0x27])
+_OTHER = ~(_LETTER | _MARK | WHITE_SPACE)
+
+#: Byte-level vocabularies write printable bytes as the character of that number, others as those from 256 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_TEXT = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
+def _letters_from_marks(data: np.ndarray) -> np.ndarray:
+    """Where letters meet ASCII punctuation, in words that hold nothing else: tokenizers cut there, too."""
+    letter, mark, other = _LETTER[data], _MARK[data], _OTHER[data]
+    for pair in _NOT_LETTERS:
+        other[1:] |= (data[:-1] == pair >> 8) & (data[1:] == pair & 255)
+    meet = np.flatnonzero((letter[1:] & mark[:-1]) | (mark[1:] & letter[:-1])) + 1
+    word = np.cumsum(WHITE_SPACE[data], dtype=np.int32)
+    mixed = np.zeros(int(word[-1]) + 1 if len(word) else 1, dtype=bool)
+    mixed[word[other]] = True
+    return meet[~mixed[word[meet]]]
+
+
 class TextEncoder:
     """Token ids of many texts at once, each distinct word encoded once.
 
-    For tokenizers that drop white space and never look across it. Their special tokens may
-    hold capitals or stand anywhere, so that texts with something like one are encoded whole.
+    For tokenizers that drop white space, never look across it and keep letters and punctuation
+    apart. Special tokens may stand anywhere, so that texts with something like one are encoded whole.
     """
 
-    #: A word of plain letters with punctuation after it: two pieces, which the model can take as they are.
-    PLAIN = re.compile(r"([a-z]*)([.,;:!?)\]\"*#$%&|-]*)")
+    #: Pieces that the model can take as they are: letters whose lower case is known, or ASCII punctuation.
+    PLAIN = re.compile(r"[a-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f\u0400-\u047f]+|[^a-z0-9'\x00-\x20\x7f-\U0010ffff]+")
 
     def __init__(self, definition: str, end_id: int):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.end_id, self.pieces = Tokenizer.from_str(definition), end_id, {"": []}
-
-    def piece(self, text: str) -> list[int]:
-        ids = self.pieces.get(text)
-        if ids is None:
-            ids = self.pieces[text] = [t.id for t in self.tokenizer.model.tokenize(text)]
-        return ids
+        self.tokenizer, self.end_id, self.pieces = Tokenizer.from_str(definition), end_id, {}
 
     def whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
+    def look_up(self, texts: list[str]) -> list[list[int]]:
+        """Ids of pieces of words, from memory where they are known."""
+        if len(self.pieces) > REMEMBERED:
+            self.pieces.clear()
+        pieces, tokenize = self.pieces, self.tokenizer.model.tokenize
+        new = [t for t in texts if t not in pieces]
+        plain = self.PLAIN.fullmatch
+        other = [t for t in new if not plain(t)]
+        pieces.update(zip(other, self.whole(other)))
+        for t in new:
+            if t not in pieces:
+                as_bytes = t if t.isascii() else t.lower().encode().decode("latin-1").translate(_BYTE_TEXT)
+                pieces[t] = [token.id for token in tokenize(as_bytes)]
+        return [pieces[t] for t in texts]
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by the end id, and where each text's begin (one more entry than texts)."""
-        if len(self.pieces) > 2_000_000:
-            self.pieces = {"": []}
-        groups = list(words(column))
+        groups = list(words(column, cuts=_letters_from_marks))
         if not groups:
             return np.empty(0, np.uint32), np.zeros(1, np.int64)
         hashes = np.concatenate([w.hash for w in groups])
-        group_first = np.cumsum([0] + [len(w.hash) for w in groups])
-        _, example, which = np.unique(hashes, return_index=True, return_inverse=True)
-        group = np.searchsorted(group_first, example, side="right") - 1
-        distinct: list[list[int] | None] = []
-        other: list[str] = []
-        for g, i in zip(group.tolist(), (example - group_first[group]).tolist()):
-            word = groups[g].word(i)
-            plain = self.PLAIN.fullmatch(word)
-            distinct.append(self.piece(plain[1]) + self.piece(plain[2]) if plain else None)
-            if not plain:
-                other.append(word)
-        rest = iter(self.whole(other))
-        distinct = [ids if ids is not None else next(rest) for ids in distinct]
-        # Texts that hold a special token's text are encoded whole, as one more distinct word.
+        order = np.argsort(hashes)
+        ranked = hashes[order]
+        new = np.concatenate([[True], ranked[1:] != ranked[:-1]]) if len(ranked) else np.empty(0, bool)
+        which = np.empty(len(hashes), np.int64)
+        which[order] = np.cumsum(new) - 1
+        example, distinct, at = np.sort(order[new]), [], 0
+        for w in groups:
+            mine = example[np.searchsorted(example, at) : np.searchsorted(example, at + len(w.hash))] - at
+            distinct += self.look_up(w.texts(mine))
+            at += len(w.hash)
+        place = np.empty(len(example), np.int64)  # distinct words are in order of their examples
+        place[which[example]] = np.arange(len(example))
+        which = place[which]
         count = np.concatenate([np.diff(w.first) for w in groups])
         first = np.concatenate([[0], np.cumsum(count)])
-        special = [w.rows.start + int(np.searchsorted(w.first, np.searchsorted(w.start, m.start(), side="right") - 1, side="right")) - 1 for w in groups for m in re.finditer(rb"<\|", w.data)]
-        end = len(distinct)
-        distinct.append([self.end_id])
-        for row in set(special):
-            which[first[row] : first[row + 1]] = end + 1 if first[row + 1] > first[row] else 0
-            distinct.extend([[]] if len(distinct) == end + 1 else [])
+        end, nothing = len(distinct), len(distinct) + 1
+        distinct += [[self.end_id], []]
+        for row in {w.rows.start + int(np.searchsorted(w.offsets, m.start(), side="right")) - 1 for w in groups for m in re.finditer(rb"<\|", w.data)}:
+            which[first[row] : first[row + 1]] = nothing
             which[first[row]] = len(distinct)
-            distinct.append(self.whole([column[row].as_py()])[0])
+            distinct += self.whole([column[row].as_py()])
         which = np.insert(which, first[1:], end)
-        size = np.array([len(ids) for ids in distinct])
-        ids = np.fromiter((i for w in distinct for i in w), np.uint32, size.sum())
-        begin, length = (np.cumsum(size) - size)[which], size[which]
+        size = np.fromiter(map(len, distinct), np.int64, len(distinct))
+        ids = np.fromiter(chain.from_iterable(distinct), np.uint32, int(size.sum()))
+        length = size[which]
         total = np.cumsum(length)
-        ids = ids[np.arange(total[-1]) + np.repeat(begin - total + length, length)]
-        return ids, np.concatenate([[0], total])[np.concatenate([[0], first[1:] + np.arange(1, len(first))])]
+        ids = ids[np.arange(total[-1]) + np.repeat((np.cumsum(size) - size)[which] - total + length, length)]
+        return ids, np.concatenate([[0], total])[first + np.arange(len(first))]
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str, end_id: int) -> TextEncoder:
+    """One encoder for all tasks of a worker, so that it remembers what it has seen."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks run side by side already
+    return TextEncoder(definition, end_id)
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    size = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(batch):
+        stop = max(start + 1, int(np.searchsorted(size, (size[start - 1] if start else 0) + SLICE_BYTES, side="right")))
+        yield batch.slice(start, stop - start)
+        start = stop
 
 
 def _write(folder: str, definition, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, part = TextEncoder(definition.value, end_id), TaskContext.get().partitionId()
+        encoder, part = _encoder(definition.value, end_id), TaskContext.get().partitionId()
         path = f"{folder}/ids-{part:06d}-{uuid.uuid4().hex}.s8b"  # another attempt writes another file
         system, name = file_system(path)
         system.create_dir(name.rpartition("/")[0], recursive=True)
@@ -111,7 +162,7 @@ def _write(folder: str, definition, end_id: int):
                 escapes.append(packed.escapes)
                 n_words += len(packed.words)
 
-            for batch in batches:
+            for batch in chain.from_iterable(map(_slices, batches)):
                 ids, edges = encoder.encode(batch.column(1))
                 docs.append(batch.column(0).fill_null(NO_ID).to_numpy())
                 sizes.append(np.diff(edges))

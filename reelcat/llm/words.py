@@ -6,7 +6,7 @@ byte by byte in UTF-8: every byte of a non-ASCII character is a word byte.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -58,6 +58,7 @@ class Words:
 
     rows: slice  #: the texts' places in the column
     data: np.ndarray  #: the texts' bytes, A-Z lower-cased
+    offsets: np.ndarray  #: where each text's bytes begin, and the end
     first: np.ndarray
     start: np.ndarray  #: byte offsets into data
     end: np.ndarray
@@ -66,8 +67,14 @@ class Words:
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
-    def word(self, i: int) -> str:
-        return self.data[self.start[i] : self.end[i]].tobytes().decode("utf-8", "replace")
+    def texts(self, which: np.ndarray) -> list[str]:
+        """The words with these numbers. None holds a line break, so all are decoded at once."""
+        size = self.end[which] - self.start[which] + 1
+        last = np.cumsum(size)
+        at = np.arange(last[-1] if len(last) else 0) + np.repeat(self.start[which] - last + size, size)
+        out = np.append(self.data, np.uint8(10))[at]
+        out[last - 1] = 10
+        return out.tobytes().decode("utf-8", "replace").split("\n")[:-1]
 
 
 def text_groups(column: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -87,20 +94,25 @@ def text_groups(column: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarra
         i = j
 
 
-def words(column: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Iterator[Words]:
-    """The words of a column of texts, group by group. A-Z count as a-z; nothing else is changed."""
+def words(column: pa.Array, separators: np.ndarray = WHITE_SPACE, cuts: Callable[[np.ndarray], np.ndarray] | None = None) -> Iterator[Words]:
+    """The words of a column of texts, group by group. A-Z count as a-z; nothing else is changed.
+
+    ``cuts`` gives offsets into the lower-cased bytes at which words are cut in two.
+    """
     for rows, data, offsets in text_groups(column):
         data = _LOWER[data]
         inside = np.zeros(len(data) + 2, dtype=bool)
         inside[1:-1] = ~separators[data]
         edge = np.zeros(len(data) + 1, dtype=bool)
         edge[offsets] = True
+        if cuts:
+            edge[cuts(data)] = True
         start = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
         end = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
         up, down = powers(len(data) + 1)
         total = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=total[1:])
-        yield Words(rows, data, np.searchsorted(start, offsets), start, end, mix((total[end] - total[start]) * down[start]))
+        yield Words(rows, data, offsets, np.searchsorted(start, offsets), start, end, mix((total[end] - total[start]) * down[start]))
 
 
 def windows(w: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
