@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelcat.sources.storage import shared_folder
 
@@ -21,6 +22,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def if_small(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Have a written table of a few short columns broadcast in joins if it is small; else Spark shuffles both sides."""
+    return F.broadcast(table) if table.count() <= rows else table
+
+
 def file_system(path: str):
     """The Arrow file system of a path or URI, and the name that it has there. Works in any task."""
     from pyarrow import fs
