@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from reelcat.llm.fixed_table import summed
 from reelcat.llm.store import written
-from reelcat.llm.words import Words, mix, powers, words
+from reelcat.llm.words import Words, mix, words
 
-SLOT_BITS = 22
-#: Contexts of a bit: one, two and three bytes before it in the word, all of them, and the number of them.
-CONTEXTS = 5
+SLOT_BITS = 20
+#: Contexts of a bit: one, two and three bytes before it in the word, and the number of bytes before it.
+CONTEXTS = 4
 CLASSES = 16
 PLACES = 4
 #: Letters of words that are looked at together.
@@ -43,16 +43,13 @@ def _bits(spelled: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
     for k in (1, 2, 3):
         last = np.concatenate([np.zeros(min(k, len(data)), np.uint64), wide[:-k]])
         before.append(np.where(place >= k, last + np.uint64(1), np.uint64(0)))
-    up, down = powers(len(data) + 1)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((wide + np.uint64(1)) * up[: len(data)])])
-    prefix = (total[:-1] - total[start]) * down[start]
     one, two = before[0], before[0] | before[1] << np.uint64(9)
-    contexts = np.stack([one, two, two | before[2] << np.uint64(18), prefix, np.minimum(place, 15).astype(np.uint64)])
+    contexts = np.stack([one, two, two | before[2] << np.uint64(18), np.minimum(place, 15).astype(np.uint64)])
     contexts = mix(contexts * np.uint64(8) + np.arange(CONTEXTS, dtype=np.uint64)[:, None])
     word, near = np.repeat(np.arange(len(spelled)), size), np.minimum(place, PLACES - 1)
     for i in range(8):
         node = (wide | np.uint64(256)) >> np.uint64(8 - i)
-        slots = (mix(contexts + node * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        slots = ((contexts ^ node) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
         yield word, near * 8 + i, data >> (7 - i) & 1, slots
 
 
@@ -75,21 +72,21 @@ def _count(batch: pa.RecordBatch, table: np.ndarray) -> None:
 class Mixer:
     counts: np.ndarray  #: of zeros and ones, by slot
     weights: np.ndarray  #: by gate and context
+    odds: np.ndarray | None = None  #: the counts' log odds, once they are needed
 
-    def inputs(self, slots: np.ndarray, bit: np.ndarray | None = None) -> np.ndarray:
-        """The predictors' log odds. With ``bit``, as if this one had not been counted."""
+    def inputs(self, slots: np.ndarray, bit: np.ndarray) -> np.ndarray:
+        """The predictors' log odds, as if this bit had not been counted."""
         seen = self.counts[slots].astype(np.float32)
-        if bit is not None:
-            seen[..., 1] -= bit
-            seen[..., 0] -= 1 - bit
-        return np.log((seen[..., 1] + 0.3) / (seen[..., 0] + 0.3))
+        return np.log((seen[..., 1] - bit + 0.3) / (seen[..., 0] - (1 - bit) + 0.3))
 
     def spelling(self, column: pa.Array) -> np.ndarray:
         """The natural logarithm of each word's probability, spelled with its end."""
         out = np.zeros(len(column))
+        if self.odds is None:
+            self.odds = np.log((self.counts[:, 1] + np.float32(0.3)) / (self.counts[:, 0] + np.float32(0.3)))
         for first, spelled in _chunks(column):
             for word, gate, bit, slots in _bits(spelled):
-                odds = (self.weights[gate] * self.inputs(slots).T).sum(axis=1)
+                odds = np.einsum("ij,ji->i", self.weights[gate], self.odds[slots])
                 out[first : first + len(spelled)] -= np.bincount(word, np.logaddexp(0, np.where(bit, -odds, odds)), len(spelled))
         return out
 
@@ -143,7 +140,7 @@ def _class_of(w: Words) -> np.ndarray:
 
 
 #: A row is a distinct word of a class in a segment of documents, or (word null) the documents themselves.
-SEGMENTS = "segment string, class int, word string, n long, place int, docs binary"
+SEGMENTS = "segment long, class int, word string, key long, n long, place int, docs binary"
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,11 +179,12 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at += len(w.hash)
         spelled[plain] = out
         ids = batch.column(0).fill_null(-1 << 63).to_numpy()
-        docs = np.stack([ids, held.astype(np.int64), kind, count + 1]).astype("<i8").tobytes() + which.astype("<i4").tobytes()
+        letters = np.concatenate([np.bincount(w.text_of_word(), w.end - w.start, len(w.first) - 1) for w in groups]).astype(np.int64)
+        docs = np.stack([ids, held.astype(np.int64), letters + count + 1, count + 1]).astype("<i8").tobytes() + which.astype("<i4").tobytes()
         n = len(example)
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array([f"{task}-{number}"] * (n + 1)), pa.array(np.append(kind[text_of[example]], 0), pa.int32()), pa.array([*spelled, None], pa.string()),
+                pa.array(np.full(n + 1, (task << 32) + number)), pa.array(np.append(kind[text_of[example]], 0), pa.int32()), pa.array([*spelled, None], pa.string()), pa.array(np.append(key[example], np.uint64(0)).view(np.int64)),
                 pa.array(np.append(learned, len(ids))), pa.array(np.append(np.arange(n), 0), pa.int32()), pa.concat_arrays([pa.nulls(n, pa.binary()), pa.array([docs])]),
             ],
             [c.split()[0] for c in SEGMENTS.split(", ")],
@@ -200,18 +198,16 @@ def _add_up(total: int):
     def run(table: pa.Table) -> pa.Table:
         head = table["docs"].is_valid().to_pylist().index(True)
         n, data = table["n"][head].as_py(), table["docs"][head].as_py()
-        ids, held, _, size = np.frombuffer(data, "<i8", 4 * n).reshape(4, n)
+        ids, held, length, size = np.frombuffer(data, "<i8", 4 * n).reshape(4, n)
         which = np.frombuffer(data, "<i4", offset=32 * n)
         rows = np.delete(np.arange(len(table)), head)
         seen, score = np.zeros(len(rows)), np.zeros(len(rows))
         place = table["place"].to_numpy()[rows]
         seen[place], score[place] = table["n"].to_numpy()[rows], table["score"].to_numpy()[rows]
         begin = np.cumsum(size) - size
-        length = np.zeros(len(rows))
-        length[place] = table["size"].to_numpy()[rows]
-        sums = [np.add.reduceat(v[which], begin) for v in ((seen > 0).astype(np.int64), np.log10((seen + 1) / total), score, length)]
+        sums = [np.add.reduceat(v[which], begin) for v in ((seen > 0).astype(np.int64), np.log10((seen + 1) / total), score)]
         score = sums[2] - np.log10(CLASSES)  # naming the class takes some bits, too
-        return pa.table([pa.array(ids, mask=ids == -1 << 63), pa.array(held == 1), pa.array(size), pa.array(sums[0]), pa.array(sums[1]), pa.array(score), pa.array(-score / np.log10(2) / sums[3])], names=[c.split()[0] for c in SCORES.split(", ")])
+        return pa.table([pa.array(ids, mask=ids == -1 << 63), pa.array(held == 1), pa.array(size), pa.array(sums[0]), pa.array(sums[1]), pa.array(score), pa.array(-score / np.log10(2) / length)], names=[c.split()[0] for c in SCORES.split(", ")])
 
     return run
 
@@ -231,7 +227,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     segments = written(rows.mapInArrow(_split, SEGMENTS), "segments")
     found = segments.where("word is not null")
     per_word = Window.partitionBy("word")
-    vocabulary = found.repartition("word").groupBy("word", "class").agg(F.sum("n").alias("in_class")).withColumn("seen", F.sum("in_class").over(per_word))
+    vocabulary = found.repartition("word").groupBy("word", "class").agg(F.sum("n").alias("in_class"), F.min("key").alias("key")).withColumn("seen", F.sum("in_class").over(per_word))
     vocabulary = written(vocabulary, "vocabulary")
     sizes = np.zeros((CLASSES, 2))
     for kind, tokens, types in vocabulary.groupBy("class").agg(F.sum("in_class"), F.count_if(F.col("in_class") > 0)).collect():
@@ -246,12 +242,12 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             kind, in_class, seen = (batch.column(i).to_numpy() for i in (1, 2, 3))
             score = refined(seen, train_tokens, train_types, mixer.value.spelling(batch.column(0)))
             score = refined(in_class, *sizes[kind].T, score)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(3), pa.array(score / np.log(10))], ["word", "class", "n", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(4), batch.column(3), pa.array((score / np.log(10)).astype(np.float32))], ["key", "n", "score"])
 
-    scored = vocabulary.select("word", "class", "in_class", "seen").mapInArrow(refine, "word string, class int, n long, score double")
+    scored = vocabulary.select("word", "class", "in_class", "seen", "key").mapInArrow(refine, "key long, n long, score float")
     scored = written(scored, "scored_words")
-    places = found.select("segment", "word", "class", "place").join(scored, ["word", "class"]).select("segment", "n", "place", "score", (F.octet_length("word") + 1).alias("size"), F.lit(None).cast("binary").alias("docs"))
-    texts = segments.where("word is null").select("segment", "n", "place", F.lit(0.0).alias("score"), F.lit(0).alias("size"), "docs")
+    places = found.select("segment", "key", "place").join(scored, "key").select("segment", "n", "place", "score", F.lit(None).cast("binary").alias("docs"))
+    texts = segments.where("word is null").select("segment", "n", "place", F.lit(0.0).cast("float").alias("score"), "docs")
     total = train_tokens + train_types + 1
     out = places.unionByName(texts).groupBy("segment").applyInArrow(_add_up(total), SCORES)
     return out.withColumn("train_tokens", F.lit(train_tokens).cast("long"))
