@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelcat.llm.fixed_table import summed
 from reelcat.llm.store import written
-from reelcat.llm.words import Words, mix, words
+from reelcat.llm.words import Words, mix, slices, words
 
 SLOT_BITS = 20
 #: Contexts of a bit: one, two and three bytes before it in the word, and the number of bytes before it.
@@ -30,6 +30,8 @@ CLASSES = 16
 PLACES = 4
 #: Letters of words that are looked at together.
 AT_ONCE = 1 << 15
+#: Bytes of text that a segment holds, unless one text is longer; this bounds a task's memory.
+SEGMENT_BYTES = 12 << 20
 
 
 def _bits(spelled: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -147,7 +149,7 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
     task = TaskContext.get().partitionId()
-    for number, batch in enumerate(batches):
+    for number, batch in enumerate(s for b in batches for s in slices(b, SEGMENT_BYTES)):
         groups = list(words(batch.column(1)))
         if not groups:
             continue

@@ -20,10 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcat.llm.store import written
-from reelcat.llm.words import NOT_ALPHANUMERIC, words
+from reelcat.llm.words import NOT_ALPHANUMERIC, slices, words
 
 #: Free places between two documents of a segment: longer than any phrase and its slack.
 GAP = 256
+#: Bytes of text that a segment holds, unless one text is longer; this bounds a task's memory.
+SEGMENT_BYTES = 12 << 20
 #: Benchmark items are searched for in blocks of about so many words, so that what each task gets stays small.
 BLOCK_WORDS = 1_000_000
 
@@ -42,7 +44,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
     task = TaskContext.get()
-    for number, batch in enumerate(batches):
+    for number, batch in enumerate(s for b in batches for s in slices(b, SEGMENT_BYTES)):
         hashes, places, counts, at = [], [], [], 0
         for w in words(batch.column(1), NOT_ALPHANUMERIC):
             count = np.diff(w.first)

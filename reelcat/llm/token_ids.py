@@ -17,13 +17,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcat.llm import simple8b
 from reelcat.llm.store import file_system, new_folder, written
-from reelcat.llm.words import WHITE_SPACE, words
+from reelcat.llm.words import WHITE_SPACE, slices, words
 
 #: Blocks that are written or read at a time.
 AT_ONCE = 256
@@ -134,15 +133,6 @@ def _encoder(definition: str, end_id: int) -> TextEncoder:
     return TextEncoder(definition, end_id)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    size = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
-    start = 0
-    while start < len(batch):
-        stop = max(start + 1, int(np.searchsorted(size, (size[start - 1] if start else 0) + SLICE_BYTES, side="right")))
-        yield batch.slice(start, stop - start)
-        start = stop
-
-
 def _write(folder: str, definition, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -162,7 +152,7 @@ def _write(folder: str, definition, end_id: int):
                 escapes.append(packed.escapes)
                 n_words += len(packed.words)
 
-            for batch in chain.from_iterable(map(_slices, batches)):
+            for batch in chain.from_iterable((slices(b, SLICE_BYTES) for b in batches)):
                 ids, edges = encoder.encode(batch.column(1))
                 docs.append(batch.column(0).fill_null(NO_ID).to_numpy())
                 sizes.append(np.diff(edges))

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Texts are handled in groups of about this many bytes, so that work arrays stay small.
 GROUP_BYTES = 1 << 19
@@ -131,3 +132,13 @@ def windows(w: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
         step = out * np.uint64(_BASE) + w.hash[np.minimum(at + k, len(w.hash) - 1)] if len(at) else out
         out = np.where(k < length, step, out) if short else step
     return mix(out), first
+
+
+def slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that the texts in its second column have about ``size`` bytes in each slice, or are one longer text."""
+    ends = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(batch):
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size, side="right")))
+        yield batch.slice(start, stop - start)
+        start = stop
