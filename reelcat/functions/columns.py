@@ -53,11 +53,13 @@ def _hex_float(c: Column) -> Column:
     sign = F.regexp_extract(c, HEX_FLOAT_TEXT, 1)
     whole = F.regexp_extract(c, HEX_FLOAT_TEXT, 2)
     frac = F.regexp_extract(c, HEX_FLOAT_TEXT, 3)
-    exp = F.regexp_extract(c, HEX_FLOAT_TEXT, 4).try_cast("int")
+    exp = F.regexp_extract(c, HEX_FLOAT_TEXT, 4)
+    # Any exponent this long gives infinity or zero.
+    exp = F.coalesce(exp.try_cast("int"), F.when(exp.startswith("-"), -1_000_000).otherwise(1_000_000)).cast("bigint")
     digits = F.regexp_replace(F.concat(whole, frac), r"^0+", "")
-    # Keep at most 13 significant hex digits so the mantissa is exact in a double.
-    kept = F.substring(digits, 1, 13)
-    dropped = F.greatest(F.length(digits) - 13, F.lit(0))
+    # 15 significant hex digits are more than a double holds; the cast rounds them.
+    kept = F.substring(digits, 1, 15)
+    dropped = F.greatest(F.length(digits) - 15, F.lit(0))
     mant = F.coalesce(F.conv(F.when(kept == "", "0").otherwise(kept), 16, 10).try_cast("double"), F.lit(0.0))
     scale = exp - 4 * F.length(frac) + 4 * dropped
     val = F.when(mant == 0.0, F.lit(0.0)).otherwise(mant * F.pow(F.lit(2.0), scale.cast("double")))

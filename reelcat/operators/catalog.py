@@ -258,7 +258,8 @@ def yearly_rating_trend(movies: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("movies"), rating_sum("rank").alias("s"), F.count("rank").alias("n"))
         .select("year", "movies", exact_mean(F.col("s"), F.col("n")).cast("double").alias("avg_rank"))
     )
-    span = Window.orderBy("year").rangeBetween(-4, 0)
+    # As a double, so that four years before the least possible year is still a number.
+    span = Window.orderBy(F.col("year").cast("double")).rangeBetween(-4, 0)
     prev = Window.orderBy("year")
     return per_year.select(
         "year",
@@ -386,8 +387,8 @@ def genre_decade_matrix(genres: DataFrame, movies: DataFrame) -> DataFrame:
     counts = rows.where(F.col("genre").isNotNull() & F.col("decade").isNotNull()).groupBy("genre", "decade").agg(
         F.count(F.lit(1)).alias("movies")
     )
-    gs = counts.select("genre").distinct()
-    ds = counts.select("decade").distinct()
+    gs = rows.where(F.col("genre").isNotNull()).select("genre").distinct()
+    ds = rows.where(F.col("decade").isNotNull()).select("decade").distinct()
     grid = gs.crossJoin(F.broadcast(ds))
     return grid.join(counts, ["genre", "decade"], "left").select(
         "genre", "decade", F.coalesce("movies", F.lit(0)).cast("bigint").alias("movies")
@@ -506,7 +507,7 @@ def movie_genre_list(movies: DataFrame, genres: DataFrame) -> DataFrame:
     )
     return movies.select("movie_id").join(g, "movie_id", "left").select(
         "movie_id",
-        F.coalesce(F.size("labels"), F.lit(0)).cast("bigint").alias("genre_count"),
+        F.when(F.col("labels").isNotNull(), F.size("labels")).otherwise(0).cast("bigint").alias("genre_count"),
         F.when(F.size("labels") > 0, F.array_join("labels", ", ")).alias("genre_list"),
     )
 

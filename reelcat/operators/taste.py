@@ -53,7 +53,7 @@ def vectorized(features: DataFrame) -> DataFrame:
     The vocabulary is learned from the catalog, not from ratings, so it can be
     fixed before any training split.
     """
-    vocabulary = CountVectorizer(inputCol="labels", outputCol="genre_vec", binary=True).fit(features)
+    vocabulary = CountVectorizer(inputCol="labels", outputCol="genre_vec", binary=True, vocabSize=1 << 30).fit(features)
     return vocabulary.transform(features)
 
 

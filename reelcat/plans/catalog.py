@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelcat.operators import catalog as cat
 from reelcat.operators import costars, sketches
-from reelcat.sources.storage import shared_folder, write_parquet
+from reelcat.sources.storage import fresh_folder, write_parquet
 from reelcat.sources.tables import read_table
 
 
@@ -214,7 +214,7 @@ def movies_in_both_genres(spark: SparkSession, folder: str, first: str = "Drama"
 def movie_json_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write one JSON document per movie per line to ``output``; return ``(movie_id, doc)``."""
     movies, genres, roles = _t(spark, folder, "movies", "genres", "roles")
-    out = output or shared_folder(spark, "movie_documents")
+    out = output or fresh_folder(spark, "movie_documents")
     docs = write_parquet(cat.movie_documents(movies, genres, roles), f"{out}/_documents.parquet")
     docs.select("doc").write.mode("overwrite").text(f"{out}/json")
     return docs
@@ -404,7 +404,7 @@ FROM genres g LEFT JOIN ch ON lower(regexp_replace(g.genre, '^[\\s\\x0b\\x{85}\\
 def genres_normalized(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the genre table with one spelling per label to ``output``; return it."""
     (genres,) = _t(spark, folder, "genres")
-    out = output or shared_folder(spark, "genres_normalized")
+    out = output or fresh_folder(spark, "genres_normalized")
     return write_parquet(cat.genres_normalized(genres), f"{out}/genres.parquet")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcat.operators import collection as col
-from reelcat.sources.storage import publish, shared_folder, write_parquet
+from reelcat.sources.storage import publish, fresh_folder, write_parquet
 from reelcat.sources.tables import SCHEMAS, read_table
 
 
@@ -26,7 +26,7 @@ def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
 
 def _publish_collection(df: DataFrame, output: str | None, label: str) -> DataFrame:
     spark = df.sparkSession
-    root = output or shared_folder(spark, "collection")
+    root = output or fresh_folder(spark, "collection")
     snap = publish(root, {"my_movies": df}, label)
     return spark.read.schema(SCHEMAS["my_movies"]).parquet(f"{snap}/my_movies.parquet")
 
@@ -116,7 +116,7 @@ def collection_append(spark: SparkSession, folder: str, output: str | None = Non
     Returns the appended rows with the edit they came from.
     """
     my_movies, edits = _t(spark, folder, "my_movies", "collection_edits")
-    root = output or shared_folder(spark, "collection_append")
+    root = output or fresh_folder(spark, "collection_append")
     added = write_parquet(col.append_batch(my_movies, edits, last_id), f"{root}/_batches/appended.parquet")
     grown = my_movies.select(*col.COLLECTION_COLUMNS).unionByName(added.select(*col.COLLECTION_COLUMNS))
     publish(root, {"my_movies": grown}, "append")
@@ -238,7 +238,7 @@ SELECT DISTINCT ON (e.edit_id) e.*, c.deliveries FROM collection_edits e JOIN c
 def collection_edits_dedup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the feed reduced to one row per edit, with its delivery count."""
     (edits,) = _t(spark, folder, "collection_edits")
-    out = output or shared_folder(spark, "collection_edits_dedup")
+    out = output or fresh_folder(spark, "collection_edits_dedup")
     return write_parquet(col.dedup_edits(edits), f"{out}/collection_edits.parquet")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelcat.operators import ingest
 from reelcat.sources import delivery
-from reelcat.sources.storage import publish, shared_folder, write_parquet
+from reelcat.sources.storage import publish, fresh_folder, write_parquet
 from reelcat.sources.tables import SCHEMAS, read_table
 
 
@@ -44,7 +44,7 @@ def catalog_delivery_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_full_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Refresh the catalog kept under ``output`` from the delivery beside the tables."""
-    root = output or shared_folder(spark, "catalog")
+    root = output or fresh_folder(spark, "catalog")
     return ingest.full_refresh(_lines(spark, folder), root)
 
 
@@ -52,13 +52,13 @@ def catalog_append(spark: SparkSession, folder: str, output: str | None = None)
     lines = _lines(spark, folder)
     stored = {n: read_table(spark, folder, n) for n in ("movies", "actors")}
     offered = {"movies": delivery.load_movies(lines), "actors": delivery.load_actors(lines)}
-    return ingest.append(stored, offered, output or shared_folder(spark, "catalog_append"))
+    return ingest.append(stored, offered, output or fresh_folder(spark, "catalog_append"))
 
 
 def catalog_movie_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the merged movies table under ``output`` and return it."""
     merged = ingest.movie_upsert(read_table(spark, folder, "movies"), delivery.load_movies(_lines(spark, folder)))
-    root = output or shared_folder(spark, "movie_upsert")
+    root = output or fresh_folder(spark, "movie_upsert")
     snap = publish(root, {"movies": merged}, "upsert")
     return spark.read.schema(merged.schema).parquet(f"{snap}/movies.parquet")
 
@@ -69,7 +69,7 @@ def clustered_layout(spark: SparkSession, folder: str, output: str | None = None
     Two copies of roles are kept, one per lookup key, since one file order
     cannot serve both keys.
     """
-    out = output or shared_folder(spark, "clustered")
+    out = output or fresh_folder(spark, "clustered")
     roles, genres = read_table(spark, folder, "roles"), read_table(spark, folder, "genres")
     by_movie = write_parquet(ingest.clustered(roles, ["movie_id", "actor_id"]), f"{out}/roles_by_movie.parquet")
     write_parquet(ingest.clustered(roles, ["actor_id", "movie_id"]), f"{out}/roles_by_actor.parquet")

@@ -27,6 +27,11 @@ def shared_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), "reelcat", *parts])
 
 
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A shared folder that no other run has, so that earlier results stay as they are."""
+    return shared_folder(spark, f"{name}-{uuid.uuid4().hex}")
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -50,8 +55,8 @@ def touch(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and return the table read back from it."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` to ``path``, which must be new, and return the table read back from it."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

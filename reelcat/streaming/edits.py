@@ -33,21 +33,24 @@ from reelcat.sources.storage import COMMITS, list_names, touch
 from reelcat.sources.tables import SCHEMAS
 
 STATE_COLUMNS = ["my_id", "edited_at", "edit_id", "deleted", "movie_id", "location", "personal_rating", "notes"]
-DAY = "24 hours"
+#: Longer than the day that late edits have, as a watermark drops what is exactly as late as its delay.
+DELAY = "25 hours"
 
 
 def edit_stream(
-    spark: SparkSession, source: str, files_per_batch: int | None = None, event_time: str = "received_at"
+    spark: SparkSession, source: str, files_per_batch: int | None = None, event_time: str | None = None
 ) -> DataFrame:
-    """The edit feed files under ``source`` as a stream, re-deliveries dropped.
+    """The edit feed files under ``source`` as a stream.
 
-    A stream carries one watermark, on ``event_time`` with a day's delay; it
-    bounds both the dedup state and any windowed state downstream.
+    Without ``event_time`` every row comes through, however late and however often. With it,
+    the stream has a watermark on that column, which bounds windowed state downstream,
+    and re-deliveries are dropped.
     """
     reader = spark.readStream.schema(SCHEMAS["collection_edits"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source).withWatermark(event_time, DAY).dropDuplicatesWithinWatermark(["edit_id"])
+    edits = reader.parquet(source)
+    return edits.withWatermark(event_time, DELAY).dropDuplicatesWithinWatermark(["edit_id"]) if event_time else edits
 
 
 def _batch_name(batch_id: int) -> str:
