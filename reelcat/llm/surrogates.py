@@ -51,7 +51,11 @@ _PATTERNS = {
     ),
 }
 #: Every text with personal data has a match of this; the others are left alone without a closer look.
-_PERHAPS = rf"@|[0-9]\.[0-9]+\.[0-9]+\.[0-9]|(?:[0-9][ ().-]{{0,3}}){{7}}|(?:{'|'.join([*_TITLE_GENDER, *_GIVEN_GENDER])})[. ]"
+#: Most characters fail its first test, which spares them the long list of names.
+_PERHAPS = (
+    r"(?=[@0-9A-ZͰ-ӿ])(?:@|[0-9](?:\.[0-9]+\.[0-9]+\.[0-9]|(?:[ ().-]{0,3}[0-9]){6})"
+    rf"|(?:{'|'.join([*_TITLE_GENDER, *_GIVEN_GENDER])})[. ])"
+)
 
 #: Letters and endings of made-up names: consonants, vowels, given names (f, m, unknown), family names (f, m or unknown).
 _SCRIPTS = {
