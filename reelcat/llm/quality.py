@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcat.llm.words import text_groups, words
+from reelcat.llm.words import slices, text_groups, words
 
 #: Labelled documents that a model is fitted on at most: those first by a hash of their id.
 SAMPLE = 10_000
@@ -23,6 +23,8 @@ WORD_BITS, FACTORS, EPOCHS, BATCH = 16, 8, 8, 64
 #: Small samples are gone over more often, until so many batches were learned from.
 LEAST_BATCHES = 1000
 BINS = 16
+#: Bytes of text whose features a task holds at once, unless one text is longer.
+AT_ONCE = 1 << 21
 #: Structure statistics of a text, each in 0..1 or on a logarithmic scale brought to 0..1.
 STATISTICS = (
     "characters", "words", "mean_word", "distinct_words", "lines", "distinct_lines",
@@ -138,7 +140,7 @@ def _numbers(column: pa.Array) -> np.ndarray:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (s for b in batches for s in slices(b, AT_ONCE)):
         ids, x, first = features(batch.column(1), [_numbers(c) for c in batch.columns[2:]])
         at = pa.array(first.astype(np.int32))
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(at, pa.array(ids.astype(np.int32))), pa.ListArray.from_arrays(at, pa.array(x))], ["label", "ids", "x"])
@@ -170,7 +172,7 @@ def scored(docs: DataFrame, model: FactorisationMachine, metadata: tuple[str, ..
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (s for b in batches for s in slices(b, AT_ONCE, names.index("text"))):
             score = shared.value.score(batch.column("text"), [_numbers(batch.column(c)) for c in metadata])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score, pa.float64())], [*names, "score"])
 
@@ -188,7 +190,7 @@ def kept(docs: DataFrame, model: FactorisationMachine, least: float = 0.5, metad
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (s for b in batches for s in slices(b, AT_ONCE, names.index("text"))):
             score = shared.value.score(batch.column(names.index("text")), [_numbers(batch.column(names.index(c))) for c in metadata])
             yield batch.filter(pa.array(score >= least))
 

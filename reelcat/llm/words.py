@@ -134,9 +134,9 @@ def windows(w: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(out), first
 
 
-def slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that the texts in its second column have about ``size`` bytes in each slice, or are one longer text."""
-    ends = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+def slices(batch: pa.RecordBatch, size: int, text: int = 1) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that the texts in column ``text`` have about ``size`` bytes in each slice, or are one longer text."""
+    ends = np.cumsum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < len(batch):
         stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size, side="right")))
