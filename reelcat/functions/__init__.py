@@ -7,7 +7,7 @@ from reelcat.functions.columns import (
     full_name,
     lenient_float,
     lenient_int,
-    mean_rating_2,
+    mean_rating,
     norm_op,
     rating_dec,
     rating_sum,
@@ -21,7 +21,7 @@ __all__ = [
     "full_name",
     "lenient_float",
     "lenient_int",
-    "mean_rating_2",
+    "mean_rating",
     "norm_op",
     "rating_dec",
     "rating_sum",

@@ -27,8 +27,8 @@ HEX_FLOAT_TEXT = r"\A([+-]?)0[xX]([0-9a-fA-F]*)\.?([0-9a-fA-F]*)[pP]([+-]?[0-9]+
 INF_TEXT = r"\A(?i)([+-]?)(?:inf|infinity)\z"
 NAN_TEXT = r"\A(?i)nan\z"
 
-# Ratings are summed as decimal(20,10); sums widen to decimal(30,10).
-RATING_DEC = "decimal(20,10)"
+# Ratings and their sums are exact below 1e20.
+RATING_DEC = "decimal(30,10)"
 SUM_DEC = "decimal(30,10)"
 COUNT_DEC = "decimal(13,0)"
 
@@ -106,13 +106,13 @@ def norm_op(c="op") -> Column:
 
 
 def rating_dec(c="rank") -> Column:
-    """A rating as an exact decimal; null for null (and for non-finite values)."""
+    """A rating as an exact decimal; null for null, infinity and what a decimal cannot hold."""
     return _c(c).try_cast(RATING_DEC)
 
 
 def rating_sum(c="rank") -> Column:
     """Exact sum of ratings, as an aggregate expression."""
-    return F.sum(rating_dec(c)).cast(SUM_DEC)
+    return F.sum(rating_dec(c)).try_cast(SUM_DEC)
 
 
 def exact_mean(total: Column, n: Column) -> Column:
@@ -125,6 +125,22 @@ def round2(mean_dec: Column) -> Column:
     return F.round(mean_dec, 2).cast("double")
 
 
-def mean_rating_2(c="rank") -> Column:
-    """Aggregate: mean of non-null ratings, exact, rounded to 2 decimals."""
-    return round2(exact_mean(rating_sum(c), F.count(_c(c))))
+def all_exact(c="rank") -> Column:
+    """Aggregate: whether every non-null rating is an exact decimal."""
+    return F.count(rating_dec(c)) == F.count(_c(c))
+
+
+def total_rating(c="rank") -> Column:
+    """Aggregate: sum of the ratings as a double, exact unless one is infinite or huge."""
+    return F.coalesce(F.when(all_exact(c), rating_sum(c)).cast("double"), F.sum(_c(c)))
+
+
+def mean_rating(c="rank", digits: int | None = None) -> Column:
+    """Aggregate: mean of the non-null ratings as a double, exact unless one is infinite or huge.
+
+    With ``digits`` it is rounded, half away from zero.
+    """
+    exact, plain = F.when(all_exact(c), exact_mean(rating_sum(c), F.count(_c(c)))), F.avg(_c(c))
+    if digits is not None:
+        exact, plain = F.round(exact, digits), F.round(plain, digits)
+    return F.coalesce(exact.cast("double"), plain)

@@ -16,15 +16,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcat.operators.common import running_totals, spread, top_k_per_group
+from reelcat.operators.common import pairs_within, running_totals, top_k_per_group
 from reelcat.functions.columns import (
+    all_exact,
     exact_mean,
     fold,
     full_name,
+    mean_rating,
     rating_dec,
     rating_sum,
     round2,
     strip_ws,
+    total_rating,
 )
 
 
@@ -38,13 +41,9 @@ def avg_genres(genres: DataFrame, movies: DataFrame) -> DataFrame:
     Every joined row counts: a repeated genre row twice, a movie once per genre.
     """
     agg = _genre_rating_rows(genres, movies).groupBy("genre").agg(
-        F.count(F.lit(1)).alias("movie_count"),
-        rating_sum("rank").alias("s"),
-        F.count("rank").alias("n"),
+        F.count(F.lit(1)).alias("movie_count"), mean_rating("rank", 2).alias("avg_rank")
     )
-    return agg.select(
-        "genre", "movie_count", round2(exact_mean(F.col("s"), F.col("n"))).alias("avg_rank")
-    ).orderBy(F.col("avg_rank").desc_nulls_last(), F.col("genre").asc_nulls_last())
+    return agg.orderBy(F.col("avg_rank").desc_nulls_last(), F.col("genre").asc_nulls_last())
 
 
 def avg_genres_rated_only(genres: DataFrame, movies: DataFrame) -> DataFrame:
@@ -53,14 +52,9 @@ def avg_genres_rated_only(genres: DataFrame, movies: DataFrame) -> DataFrame:
     agg = _genre_rating_rows(genres, movies).groupBy("genre").agg(
         F.count(F.lit(1)).alias("movie_count"),
         F.count(F.when(rated, 1)).alias("rated_count"),
-        F.sum(F.when(rated, rating_dec("rank"))).alias("s"),
+        mean_rating(F.when(rated, F.col("rank")), 2).alias("avg_rank"),
     )
-    return agg.select(
-        "genre",
-        "movie_count",
-        "rated_count",
-        round2(exact_mean(F.col("s"), F.col("rated_count"))).alias("avg_rank"),
-    ).orderBy(F.col("avg_rank").desc_nulls_last(), F.col("genre").asc_nulls_last())
+    return agg.orderBy(F.col("avg_rank").desc_nulls_last(), F.col("genre").asc_nulls_last())
 
 
 def _credit_ratings(roles: DataFrame, movies: DataFrame) -> DataFrame:
@@ -77,9 +71,8 @@ def top_actors(actors: DataFrame, roles: DataFrame, movies: DataFrame, min_credi
         _credit_ratings(roles, movies)
         .join(actors.select("actor_id"), "actor_id", "left_semi")
         .groupBy("actor_id")
-        .agg(F.count(F.lit(1)).alias("movie_count"), rating_sum("rank").alias("s"), F.count("rank").alias("n"))
+        .agg(F.count(F.lit(1)).alias("movie_count"), mean_rating("rank", 2).alias("avg_rank"))
         .where(F.col("movie_count") >= min_credits)
-        .select("actor_id", "movie_count", round2(exact_mean(F.col("s"), F.col("n"))).alias("avg_rank"))
     )
     top = per_actor.orderBy(F.col("avg_rank").desc_nulls_last(), "actor_id").limit(k)
     named = top.join(actors.select("actor_id", full_name().alias("actor_name")), "actor_id")
@@ -103,13 +96,9 @@ def co_stars(roles: DataFrame, actors: DataFrame, k: int = 20) -> DataFrame:
     """
     names = actors.select("actor_id", full_name().alias("nm"))
     known = credit_multiplicity(roles).join(names, "actor_id")
-    a = spread(known.select("movie_id", F.col("actor_id").alias("id1"), F.col("n").alias("n1"), F.col("nm").alias("actor1")),
-               "movie_id", "id1")
-    b = known.select("movie_id", F.col("actor_id").alias("id2"), F.col("n").alias("n2"), F.col("nm").alias("actor2"))
-    by_names = (
-        a.join(b, (a.movie_id == b.movie_id) & (a.id1 < b.id2))
-        .groupBy("actor1", "actor2")
-        .agg(F.sum(F.col("n1") * F.col("n2")).alias("shared_movies"))
+    pairs = pairs_within(known, roles, "movie_id", "actor_id")
+    by_names = pairs.groupBy(F.col("nm_a").alias("actor1"), F.col("nm_b").alias("actor2")).agg(
+        F.sum(F.col("n_a") * F.col("n_b")).alias("shared_movies")
     )
     order = [F.col("shared_movies").desc(), F.col("actor1").asc_nulls_last(), F.col("actor2").asc_nulls_last()]
     return by_names.orderBy(*order).limit(k)
@@ -118,23 +107,23 @@ def co_stars(roles: DataFrame, actors: DataFrame, k: int = 20) -> DataFrame:
 def costar_pairs_by_id(roles: DataFrame) -> DataFrame:
     """Shared movies for every pair of actor ids credited together, lower id first."""
     am = roles.select("actor_id", "movie_id").distinct()
-    a = spread(am.select("movie_id", F.col("actor_id").alias("actor_a")), "movie_id", "actor_a")
-    b = am.select("movie_id", F.col("actor_id").alias("actor_b"))
-    return (
-        a.join(b, (a.movie_id == b.movie_id) & (a.actor_a < b.actor_b))
-        .groupBy("actor_a", "actor_b")
-        .agg(F.count(F.lit(1)).alias("shared_movies"))
+    pairs = pairs_within(am, roles, "movie_id", "actor_id")
+    return pairs.groupBy(F.col("actor_id_a").alias("actor_a"), F.col("actor_id_b").alias("actor_b")).agg(
+        F.count(F.lit(1)).alias("shared_movies")
     )
 
 
 def genre_means(genres: DataFrame, movies: DataFrame) -> DataFrame:
-    """``(genre, mean)``: exact mean rating per non-null genre over joined rows."""
+    """``(genre, mean)``: exact mean rating per non-null genre over joined rows.
+
+    A genre with an infinite rating has no exact mean and is left out: no rating is above it.
+    """
     return (
         _genre_rating_rows(genres, movies)
         .where(F.col("genre").isNotNull())
         .groupBy("genre")
-        .agg(rating_sum("rank").alias("s"), F.count("rank").alias("n"))
-        .where(F.col("n") > 0)
+        .agg(rating_sum("rank").alias("s"), F.count("rank").alias("n"), all_exact("rank").alias("exact"))
+        .where((F.col("n") > 0) & F.col("exact"))
         .select("genre", exact_mean(F.col("s"), F.col("n")).alias("mean"))
     )
 
@@ -143,9 +132,14 @@ def above_genre_average(genres: DataFrame, movies: DataFrame, k: int = 30) -> Da
     """The k movie-genre rows whose rating is furthest above their genre's mean.
 
     The genre means are one row per genre label, aggregated before the join;
-    comparison and ordering use the exact mean, only the output is rounded.
+    comparison and ordering use the exact mean, only the output is rounded. Within
+    a genre the order by margin is the order by rating, so only the first k rows of
+    each genre meet the means.
     """
-    rows = genres.select("movie_id", "genre").join(movies.select("movie_id", "name", "rank"), "movie_id")
+    rows = genres.where(F.col("genre").isNotNull()).select("movie_id", "genre")
+    rows = rows.join(movies.select("movie_id", "name", "rank"), "movie_id")
+    best = [rating_dec("rank").desc_nulls_last(), F.col("movie_id")]
+    rows = top_k_per_group(rows, ["genre"], best, k, F.col("movie_id"))
     means = genre_means(genres, movies)
     margin = rating_dec("rank") - F.col("mean")
     cand = rows.join(means, "genre").where(rating_dec("rank") > F.col("mean")).withColumn("margin", margin)
@@ -168,9 +162,8 @@ def top_actors_by_genre(
     per = (
         credits.join(g, "movie_id")
         .groupBy("genre", "actor_id")
-        .agg(F.count(F.lit(1)).alias("credits"), rating_sum("rank").alias("s"), F.count("rank").alias("n"))
+        .agg(F.count(F.lit(1)).alias("credits"), mean_rating("rank", 2).alias("avg_rank"))
         .where(F.col("credits") >= min_credits)
-        .select("genre", "actor_id", "credits", round2(exact_mean(F.col("s"), F.col("n"))).alias("avg_rank"))
     )
     order = [F.col("avg_rank").desc_nulls_last(), F.col("actor_id")]
     top = top_k_per_group(per, ["genre"], order, k, F.col("actor_id"))
@@ -222,7 +215,7 @@ def genre_rating_stats(genres: DataFrame, movies: DataFrame) -> DataFrame:
         F.count(F.when(rated, 1)).alias("rated"),
         F.min(r).alias("min_rank"),
         F.max(r).alias("max_rank"),
-        F.sum(F.when(rated, rating_dec("rank"))).cast("double").alias("sum_rank"),
+        total_rating(r).alias("sum_rank"),
     )
 
 
@@ -255,8 +248,7 @@ def yearly_rating_trend(movies: DataFrame) -> DataFrame:
     per_year = (
         movies.where(F.col("year").isNotNull())
         .groupBy("year")
-        .agg(F.count(F.lit(1)).alias("movies"), rating_sum("rank").alias("s"), F.count("rank").alias("n"))
-        .select("year", "movies", exact_mean(F.col("s"), F.col("n")).cast("double").alias("avg_rank"))
+        .agg(F.count(F.lit(1)).alias("movies"), mean_rating("rank").alias("avg_rank"))
     )
     # As a double, so that four years before the least possible year is still a number.
     span = Window.orderBy(F.col("year").cast("double")).rangeBetween(-4, 0)
@@ -299,13 +291,6 @@ def movie_documents(movies: DataFrame, genres: DataFrame, roles: DataFrame) -> D
     return m.select("movie_id", doc.alias("doc"))
 
 
-def export_movie_documents(movies: DataFrame, genres: DataFrame, roles: DataFrame, path: str) -> DataFrame:
-    """Write one JSON document per movie per line under ``path``; return the documents."""
-    docs = movie_documents(movies, genres, roles)
-    docs.select("doc").write.mode("overwrite").text(path)
-    return docs
-
-
 def genre_cooccurrence(genres: DataFrame) -> DataFrame:
     """Movies per pair of genres given together, lower label first."""
     mg = genres.where(F.col("genre").isNotNull()).select("movie_id", "genre").distinct()

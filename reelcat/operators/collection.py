@@ -210,7 +210,7 @@ def utc_micros(instant) -> int:
 
 def state_as_of(my_movies: DataFrame, edits: DataFrame, as_of) -> DataFrame:
     """The collection as it stood at ``as_of``: only edits made by then apply."""
-    return apply_edits(my_movies, edits.where(F.unix_micros("edited_at") <= F.lit(utc_micros(as_of))))
+    return apply_edits(my_movies, edits.where(F.col("edited_at") <= F.timestamp_micros(F.lit(utc_micros(as_of)))))
 
 
 def append_batch(my_movies: DataFrame, edits: DataFrame, last_id: int | None = None) -> DataFrame:
@@ -283,7 +283,7 @@ def edit_lateness(edits: DataFrame, late_after_hours: int = 24) -> DataFrame:
     return e.groupBy(month_of().alias("month")).agg(
         F.count(F.lit(1)).alias("edits"),
         F.count(F.when(F.col("delay_us") > limit_us, 1)).alias("late_edits"),
-        F.floor(F.max("delay_us") / 1_000_000).cast("bigint").alias("max_delay_seconds"),
+        (F.max("delay_us") / 1_000_000).cast("bigint").alias("max_delay_seconds"),
     )
 
 

@@ -31,19 +31,31 @@ def top_k_per_group(
     return first.withColumn(place, F.row_number().over(w2).cast("int")).where(F.col(place) <= k)
 
 
-def spread(df: DataFrame, *cols: str, partitions: int | None = None) -> DataFrame:
-    """Hash-partition ``df`` on ``cols`` into the session's shuffle partitions.
-
-    Used on the probe side of a join that multiplies rows (pairs within a
-    movie): the input may be small enough for adaptive execution to coalesce
-    it into one partition, which would then produce every pair in one task.
-    An explicit partition count is never coalesced, and hashing on the member
-    column as well as the group splits a hot group over many tasks. When the
-    other side is too large to broadcast, the join shuffles both sides on the
-    group key and adaptive skew handling splits a hot group instead.
+#: Members of a group that one block holds, about: a block pair makes at most a million pairs.
+BLOCK = 1000
+
+
+def pairs_within(rows: DataFrame, counted: DataFrame, group: str, member: str) -> DataFrame:
+    """Every pair of ``rows`` of one ``group``, the smaller ``member`` first.
+
+    Columns of the first carry the suffix ``_a``, of the second ``_b``. ``member`` is unique
+    within a group. Work grows with the square of a group, so a group is cut into blocks, their
+    number in proportion to its rows in ``counted``, and every pair of blocks is joined apart:
+    a huge group is spread over as many tasks as there are. Both sides are partitioned by
+    block pair into a fixed number of partitions, which adaptive execution does not merge however few
+    bytes they hold.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *cols)
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = counted.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > BLOCK)
+    blocks = F.coalesce(F.ceil(F.col("_n") / BLOCK), F.lit(1)).cast("bigint")
+    split = rows.join(large, group, "left").withColumn("_blocks", blocks)
+    own = F.pmod(F.xxhash64(member), F.col("_blocks"))
+    each = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1))
+    keys, others = [group, "_i", "_j"], [c for c in rows.columns if c != group]
+    first = split.select(group, own.alias("_i"), each.alias("_j"), *(F.col(c).alias(f"{c}_a") for c in others))
+    second = split.select(group, each.alias("_i"), own.alias("_j"), *(F.col(c).alias(f"{c}_b") for c in others))
+    pairs = first.repartition(n, *keys).join(second.repartition(n, *keys), keys)
+    return pairs.where(F.col(f"{member}_a") < F.col(f"{member}_b")).drop("_i", "_j")
 
 
 def running_totals(df: DataFrame, key: list[str], order: str, specs: dict[str, tuple[Column, str]],

@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 def approx_distinct_actors_per_genre(roles: DataFrame, genres: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct actors per genre (HyperLogLog++, relative error ``rsd``).
 
-    Credits and links are reduced to distinct (actor, movie) and (movie, genre)
-    first, so repeats do not inflate the join.
+    Repeated credits and links leave a sketch as it is, so they need no deduplication.
     """
-    am = roles.select("actor_id", "movie_id").distinct()
-    mg = genres.where(F.col("genre").isNotNull()).select("movie_id", "genre").distinct()
-    return am.join(mg, "movie_id").groupBy("genre").agg(
+    mg = genres.where(F.col("genre").isNotNull()).select("movie_id", "genre")
+    return roles.select("actor_id", "movie_id").join(mg, "movie_id").groupBy("genre").agg(
         F.approx_count_distinct("actor_id", rsd).alias("distinct_actors")
     )
 

@@ -22,7 +22,7 @@ LOW, HIGH = 0.5, 10.0
 
 
 def movie_features(movies: DataFrame, genres: DataFrame) -> DataFrame:
-    """``(movie_id, rank_value, unrated, year_value, no_year, genre_labels)`` per catalog movie."""
+    """``(movie_id, rank, rank_value, unrated, year_value, no_year, genre_labels)`` per catalog movie."""
     labels = (
         genres.where(F.col("genre").isNotNull())
         .select("movie_id", fold("genre").alias("g"))
@@ -34,6 +34,7 @@ def movie_features(movies: DataFrame, genres: DataFrame) -> DataFrame:
     dated = F.col("year").isNotNull() & (F.col("year") > 0)
     return movies.select(
         "movie_id",
+        "rank",
         F.when(rated, F.col("rank")).otherwise(F.lit(0.0)).alias("rank_value"),
         F.when(rated, 0.0).otherwise(1.0).alias("unrated"),
         F.when(dated, (F.col("year") - 2000) / 50.0).otherwise(F.lit(0.0)).cast("double").alias("year_value"),
@@ -138,9 +139,7 @@ def recommend(my_movies: DataFrame, movies: DataFrame, genres: DataFrame, k: int
     features = vectorized(movie_features(movies, genres))
     model = fit(training_rows(my_movies, features), reg)
     candidates = features.join(my_movies.select("movie_id"), "movie_id", "left_anti")
-    scored = predict(model, candidates).join(movies.select("movie_id", "name", "year", "rank"), "movie_id")
-    return (
-        scored.orderBy(F.col("predicted_rating").desc(), F.col("rank").desc_nulls_last(), "movie_id")
-        .limit(k)
-        .select("movie_id", "name", "year", "rank", "predicted_rating")
-    )
+    order = [F.col("predicted_rating").desc(), F.col("rank").desc_nulls_last(), F.col("movie_id")]
+    top = predict(model, candidates).select("movie_id", "rank", "predicted_rating").orderBy(*order).limit(k)
+    named = top.join(movies.select("movie_id", "name", "year"), "movie_id")
+    return named.select("movie_id", "name", "year", "rank", "predicted_rating").orderBy(*order)
