@@ -82,16 +82,15 @@ def text_groups(column: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarra
     """(rows, bytes, offsets) of consecutive texts; null counts as empty. A longer text makes a group of its own."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("")
-    if not len(column):
-        return
-    _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
-    data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.empty(0, np.uint8)
+    ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     i = 0
     while i < len(column):
-        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + GROUP_BYTES, side="right")) - 1)
-        yield slice(i, j), data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
+        j = max(i + 1, int(np.searchsorted(ends, (ends[i - 1] if i else 0) + GROUP_BYTES, side="right")))
+        group = column.slice(i, j - i).cast(pa.large_string()).fill_null("")
+        _, offsets, data = group.buffers()
+        offsets = np.frombuffer(offsets, dtype=np.int64)[group.offset : group.offset + len(group) + 1]
+        data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.empty(0, np.uint8)
+        yield slice(i, j), data[offsets[0] : offsets[-1]], offsets - offsets[0]
         i = j
 
 

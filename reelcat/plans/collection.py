@@ -2,7 +2,8 @@
 
 Jobs that rewrite the collection publish the new table as a committed
 snapshot under ``output`` (default: below the shared checkpoint folder) and
-return the table read back from it.
+return the table read back from it. An ``output`` that holds a snapshot already is
+where they start from.
 
 Constants named ``*_SQL`` state what a job returns, with its default
 parameters, as DuckDB SQL over the same tables registered as views; the tests
@@ -12,12 +13,14 @@ lower-cased, as the jobs read them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcat.operators import collection as col
 from reelcat.sources.storage import publish, fresh_folder, write_parquet
-from reelcat.sources.tables import SCHEMAS, read_table
+from reelcat.sources.tables import SCHEMAS, current_paths, read_current, read_table
 
 
 def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -115,11 +118,11 @@ def collection_append(spark: SparkSession, folder: str, output: str | None = Non
 
     Returns the appended rows with the edit they came from.
     """
-    my_movies, edits = _t(spark, folder, "my_movies", "collection_edits")
     root = output or fresh_folder(spark, "collection_append")
-    added = write_parquet(col.append_batch(my_movies, edits, last_id), f"{root}/_batches/appended.parquet")
-    grown = my_movies.select(*col.COLLECTION_COLUMNS).unionByName(added.select(*col.COLLECTION_COLUMNS))
-    publish(root, {"my_movies": grown}, "append")
+    before = current_paths(spark, folder, "my_movies", root)
+    batch = col.append_batch(read_current(spark, folder, "my_movies", root), read_table(spark, folder, "collection_edits"), last_id)
+    added = write_parquet(batch, f"{root}/_batches/{uuid.uuid4().hex}.parquet")
+    publish(root, {"my_movies": added.select(*col.COLLECTION_COLUMNS)}, "append", onto={"my_movies": before})
     return added
 
 
@@ -135,7 +138,7 @@ WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.my_id = m.my_id)
 
 
 def collection_apply_edits(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    my_movies, edits = _t(spark, folder, "my_movies", "collection_edits")
+    my_movies, edits = read_current(spark, folder, "my_movies", output), read_table(spark, folder, "collection_edits")
     return _publish_collection(col.apply_edits(my_movies, edits), output, "apply-edits")
 
 
@@ -164,7 +167,7 @@ WHERE NOT coalesce(lower(regexp_replace(location, '^[\\s\\x0b\\x{85}\\pZ]+|[\\s\
 
 def collection_bulk_delete(spark: SparkSession, folder: str, predicate: Column | None = None,
                            output: str | None = None) -> DataFrame:
-    (my_movies,) = _t(spark, folder, "my_movies")
+    my_movies = read_current(spark, folder, "my_movies", output)
     return _publish_collection(col.bulk_delete(my_movies, predicate), output, "bulk-delete")
 
 
@@ -175,7 +178,7 @@ FROM my_movies
 
 
 def collection_bulk_update(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    (my_movies,) = _t(spark, folder, "my_movies")
+    my_movies = read_current(spark, folder, "my_movies", output)
     return _publish_collection(col.bulk_update_locations(my_movies), output, "bulk-update")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelcat.operators import ingest
 from reelcat.sources import delivery
 from reelcat.sources.storage import publish, fresh_folder, write_parquet
-from reelcat.sources.tables import SCHEMAS, read_table
+from reelcat.sources.tables import SCHEMAS, current_paths, read_current, read_table
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,15 +49,16 @@ def catalog_full_refresh(spark: SparkSession, folder: str, output: str | None =
 
 
 def catalog_append(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    lines = _lines(spark, folder)
-    stored = {n: read_table(spark, folder, n) for n in ("movies", "actors")}
+    """Append the delivered movies and actors to those stored, or to those appended to ``output`` before."""
+    lines, root = _lines(spark, folder), output or fresh_folder(spark, "catalog_append")
     offered = {"movies": delivery.load_movies(lines), "actors": delivery.load_actors(lines)}
-    return ingest.append(stored, offered, output or fresh_folder(spark, "catalog_append"))
+    stored = {n: read_current(spark, folder, n, f"{root}/{n}") for n in offered}
+    return ingest.append(stored, offered, root, {n: current_paths(spark, folder, n, f"{root}/{n}") for n in offered})
 
 
 def catalog_movie_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the merged movies table under ``output`` and return it."""
-    merged = ingest.movie_upsert(read_table(spark, folder, "movies"), delivery.load_movies(_lines(spark, folder)))
+    merged = ingest.movie_upsert(read_current(spark, folder, "movies", output), delivery.load_movies(_lines(spark, folder)))
     root = output or fresh_folder(spark, "movie_upsert")
     snap = publish(root, {"movies": merged}, "upsert")
     return spark.read.schema(merged.schema).parquet(f"{snap}/movies.parquet")

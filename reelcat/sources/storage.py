@@ -4,13 +4,16 @@ Jobs write only below a folder they are given, or below the session's shared
 checkpoint folder (``spark.checkpoint.dir``), never to a machine-local path.
 
 A publish writes every table of a set into a fresh snapshot folder and then
-adds a commit marker; readers take the newest committed snapshot. A job that
+adds a commit marker that lists the folders of each table, so that an append writes
+only new rows; readers take the newest committed snapshot. One job at a time may publish
+to a root. A job that
 fails or stops before the marker leaves the previous snapshot current, so a
 set of tables changes all together or not at all. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from datetime import datetime, timezone
 
@@ -60,10 +63,11 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def publish(root: str, frames: dict[str, DataFrame], label: str | None = None) -> str:
+def publish(root: str, frames: dict[str, DataFrame], label: str | None = None, onto: dict[str, list[str]] | None = None) -> str:
     """Write every frame as ``<snapshot>/<name>.parquet`` under ``root``, then commit.
 
-    Snapshot names sort by creation time. Returns the snapshot folder.
+    ``onto`` gives folders that a table has besides the new one. Snapshot names sort by
+    creation time. Returns the snapshot folder.
     """
     spark = next(iter(frames.values())).sparkSession
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -71,7 +75,8 @@ def publish(root: str, frames: dict[str, DataFrame], label: str | None = None) -
     folder = f"{root.rstrip('/')}/{snap}"
     for name, df in frames.items():
         df.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
-    touch(spark, f"{root.rstrip('/')}/{COMMITS}/{snap}")
+    paths = {name: [*(onto or {}).get(name, []), f"{folder}/{name}.parquet"] for name in frames}
+    touch(spark, f"{root.rstrip('/')}/{COMMITS}/{snap}", json.dumps(paths))
     return folder
 
 
@@ -81,10 +86,23 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     return f"{root.rstrip('/')}/{commits[-1]}" if commits else None
 
 
+def published_paths(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """The folders of each table in the newest committed snapshot; empty when there is none."""
+    commits = list_names(spark, f"{root.rstrip('/')}/{COMMITS}")
+    if not commits:
+        return {}
+    fs, p = _fs(spark, f"{root.rstrip('/')}/{COMMITS}/{commits[-1]}")
+    stream = fs.open(p)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def read_published(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
     """Read table ``name`` from the newest committed snapshot under ``root``."""
-    snap = latest_snapshot(spark, root)
-    if snap is None:
-        raise FileNotFoundError(f"no committed snapshot under {root}")
+    paths = published_paths(spark, root)
+    if name not in paths:
+        raise FileNotFoundError(f"no committed snapshot of {name} under {root}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{snap}/{name}.parquet")
+    return reader.parquet(*paths[name])

@@ -11,6 +11,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from reelcat.sources.storage import published_paths
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -81,6 +83,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def current_paths(spark: SparkSession, folder: str, name: str, root: str | None) -> list[str]:
+    """Where a table lies now: in the newest snapshot under ``root``, or else among the tables in ``folder``."""
+    return (published_paths(spark, root).get(name) if root else None) or [table_path(folder, name)]
+
+
+def read_current(spark: SparkSession, folder: str, name: str, root: str | None) -> DataFrame:
+    """The table as the last job left it under ``root``, so that jobs build on each other."""
+    return spark.read.schema(SCHEMAS[name]).parquet(*current_paths(spark, folder, name, root))
+
+
 def read_tables(spark: SparkSession, folder: str, names=CATALOG_TABLES) -> dict[str, DataFrame]:
     return {n: read_table(spark, folder, n) for n in names}
 

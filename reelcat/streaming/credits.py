@@ -82,10 +82,10 @@ def _committed_paths(spark: SparkSession, root: str, table: str) -> list[str]:
 
 
 def read_credits(spark: SparkSession, root: str) -> DataFrame:
-    """Every credit row ingested by committed batches."""
+    """Every credit row ingested by committed batches; none before the first file arrives."""
     paths = _committed_paths(spark, root, "credits")
     if not paths:
-        raise FileNotFoundError(f"no committed batch under {root}")
+        return spark.createDataFrame([], "source_file string, source_line long, actor_id long, movie_id long, role string")
     return spark.read.parquet(*paths).select(*CREDIT_COLUMNS)
 
 

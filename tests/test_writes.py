@@ -8,7 +8,7 @@ from helpers import data_dir, duck, parse_delivered_file
 from reelcat.operators import ingest
 from reelcat.plans import catalog, collection, delivery
 from reelcat.sources import delivery as delivered
-from reelcat.sources.storage import latest_snapshot, read_published
+from reelcat.sources.storage import latest_snapshot, published_paths, read_published
 from reelcat.sources.tables import read_table
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
@@ -58,6 +58,9 @@ def test_full_refresh_all_or_nothing(spark):
     assert {n: r["rows_stored"] for n, r in report.items()} == {"movies": 3, "actors": 2, "genres": 3, "roles": 2}
     first = latest_snapshot(spark, root)
     assert read_published(spark, root, "genres").count() == 3
+    assert [tuple(r) for r in catalog.avg_genres(spark, first).collect()] == [("Drama", 2, 7.5)]
+    assert [r["actor_name"] for r in catalog.top_actors(spark, first, min_credits=1).collect()] == ["Ann Lee"]
+    assert catalog.co_stars(spark, first).count() == catalog.above_genre_average(spark, first).count() == 0
 
     broken = dict(GOOD, **{"actors_2.csv": ["id,first,last,gender", "10,Dup,Key,F"]})
     report = {r["table_name"]: r for r in ingest.full_refresh(_lines(spark, broken), root).collect()}
@@ -127,6 +130,30 @@ def test_clustered_layout_keeps_rows(spark):
     assert files >= 1
 
 
+def test_appends_build_on_each_other(spark):
+    path = str(data_dir() / "odd")
+    out = _out()
+    first = {r["my_id"] for r in collection.collection_append(spark, path, output=out).collect()}
+    second = {r["my_id"] for r in collection.collection_append(spark, path, output=out).collect()}
+    assert first and len(first) == len(second) and not first & second
+    stored = read_table(spark, path, "my_movies").count()
+    assert read_published(spark, out, "my_movies").count() == stored + len(first) + len(second)
+    rows = read_table(spark, path, "my_movies").where("my_id is null").count()
+    assert rows + collection.collection_bulk_update(spark, path, output=out).where("my_id is not null").count() == stored + 2 * len(first)
+
+
+def test_appended_movies_join_the_stored_ones(spark):
+    folder, out = _out(), _out()
+    ingest.full_refresh(_lines(spark, GOOD), folder)
+    stored = {n: read_published(spark, folder, n) for n in ("movies", "actors")}
+    paths = published_paths(spark, folder)
+    new = {"movies": spark.createDataFrame([(9, "Nine", 2000, 5.0)], stored["movies"].schema), "actors": stored["actors"]}
+    report = {r["table_name"]: r["appended"] for r in ingest.append(stored, new, out, paths).collect()}
+    assert report == {"movies": True, "actors": False}
+    assert {r["movie_id"] for r in read_published(spark, f"{out}/movies", "movies").collect()} == {1, 2, 3, 9}
+    assert spark.read.parquet(f"{latest_snapshot(spark, f'{out}/movies')}/movies.parquet").count() == 1
+
+
 def test_collection_rewrites_publish(spark):
     path = str(data_dir() / "odd")
     out = _out()
