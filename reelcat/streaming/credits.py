@@ -91,4 +91,7 @@ def read_credits(spark: SparkSession, root: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Files refused by committed batches, with the first bad line."""
-    return spark.read.parquet(*_committed_paths(spark, root, "quarantine"))
+    paths = _committed_paths(spark, root, "quarantine")
+    if not paths:
+        return spark.createDataFrame([], "file_name string, first_bad_line long")
+    return spark.read.parquet(*paths)

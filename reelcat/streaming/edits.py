@@ -17,9 +17,8 @@ same folder from the same input.
 **Hourly counts.** Edits count when they arrived at most a day after they were
 made. Here the one watermark is on ``edited_at`` and trails the newest edit by
 a day; because edits arrive in arrival order, an edit that counts is never
-behind the watermark, so the counts are exact, and windows behind it leave
-the state. Each batch writes the windows it changed with their
-running totals; the newest row of each window is its count.
+behind the watermark, so the counts are exact. A window is written once, when
+the watermark has passed it and it can no longer change, and then leaves the state.
 """
 
 from __future__ import annotations
@@ -180,18 +179,16 @@ def count_edit_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ):
-    """Start the hourly edit counts over the files under ``source``; results go under ``root``."""
+    """Start the hourly edit counts over the files under ``source``; closed windows go under ``root``."""
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         name = _batch_name(batch_id)
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{root}/updates/{name}"
-        )
+        batch.write.mode("overwrite").parquet(f"{root}/windows/{name}")
         touch(spark, f"{root}/{COMMITS}/{name}")
 
     writer = (
         hourly_edit_counts(edit_stream(spark, source, files_per_batch, event_time="edited_at"))
-        .writeStream.outputMode("update")
+        .writeStream.outputMode("append")
         .foreachBatch(emit)
         .option("checkpointLocation", checkpoint)
     )
@@ -200,10 +197,8 @@ def count_edit_stream(
 
 
 def read_edit_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Each window's count: its row from the newest committed batch that changed it."""
+    """The counts of all windows that can no longer change."""
     names = _committed(spark, root)
     if not names:
         raise FileNotFoundError(f"no committed batch under {root}")
-    rows = spark.read.parquet(*[f"{root}/updates/{n}" for n in names])
-    best = rows.groupBy("window_start", "op").agg(F.max(F.struct("batch_id", "edits")).alias("b"))
-    return best.select("window_start", "op", F.col("b.edits").cast("bigint").alias("edits"))
+    return spark.read.parquet(*[f"{root}/windows/{n}" for n in names]).select("window_start", "op", "edits")
