@@ -32,6 +32,8 @@ PLACES = 4
 AT_ONCE = 1 << 15
 #: Bytes of text that a segment holds, unless one text is longer; this bounds a task's memory.
 SEGMENT_BYTES = 12 << 20
+#: Rows of a segment that Spark gets together.
+ROWS_AT_ONCE = 1 << 16
 
 
 def _bits(spelled: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -87,9 +89,12 @@ class Mixer:
         if self.odds is None:
             self.odds = np.log((self.counts[:, 1] + np.float32(0.3)) / (self.counts[:, 0] + np.float32(0.3)))
         for first, spelled in _chunks(column):
+            cost = np.float32(0)
             for word, gate, bit, slots in _bits(spelled):
-                odds = np.einsum("ij,ji->i", self.weights[gate], self.odds[slots])
-                out[first : first + len(spelled)] -= np.bincount(word, np.logaddexp(0, np.where(bit, -odds, odds)), len(spelled))
+                odds = sum(w[gate] * self.odds[s] for w, s in zip(self.weights.T, slots))
+                against = np.where(bit, -odds, odds)
+                cost = cost + np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
+            out[first : first + len(spelled)] = -np.bincount(word, cost, len(spelled))
         return out
 
 
@@ -163,34 +168,39 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key[~is_end], key[is_end] = np.concatenate([w.hash for w in groups]), 0
         key = mix(key + np.repeat(kind, count + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         order = np.argsort(key)
-        new = np.concatenate([[True], key[order][1:] != key[order][:-1]])
+        ranked = key[order]
+        new = np.concatenate([[True], ranked[1:] != ranked[:-1]])
         which = np.empty(len(key), np.int64)
         which[order] = np.cumsum(new) - 1
         example = np.sort(order[new])
         rank = np.empty(len(example), np.int64)
         rank[which[example]] = np.arange(len(example))
-        which = rank[which]
+        which = rank[which].astype("<i4")
+        del order, ranked, new, rank
         text_of = np.repeat(np.arange(len(count)), count + 1)
         learned = np.bincount(which, ~held[text_of], len(example)).astype(np.int64)
-        spelled = np.full(len(example), "", dtype=object)
         plain = ~is_end[example]
         number_in_words = example[plain] - text_of[example[plain]]
         at, out = 0, []
         for w in groups:
-            out += w.texts(number_in_words[np.searchsorted(number_in_words, at) : np.searchsorted(number_in_words, at + len(w.hash))] - at)
+            out.append(w.column(number_in_words[np.searchsorted(number_in_words, at) : np.searchsorted(number_in_words, at + len(w.hash))] - at))
             at += len(w.hash)
-        spelled[plain] = out
+        # The ends take the empty word put last; the documents' row has none.
+        row = np.append(np.where(plain, np.cumsum(plain) - 1, plain.sum()), 0)
+        spelled = pa.concat_arrays([*out, pa.array([""])]).take(pa.array(row, mask=np.arange(len(row)) == len(plain)))
         ids = batch.column(0).fill_null(-1 << 63).to_numpy()
         letters = np.concatenate([np.bincount(w.text_of_word(), w.end - w.start, len(w.first) - 1) for w in groups]).astype(np.int64)
-        docs = np.stack([ids, held.astype(np.int64), letters + count + 1, count + 1]).astype("<i8").tobytes() + which.astype("<i4").tobytes()
+        docs = np.stack([ids, held.astype(np.int64), letters + count + 1, count + 1]).astype("<i8").tobytes() + which.tobytes()
         n = len(example)
-        yield pa.RecordBatch.from_arrays(
+        rows = pa.RecordBatch.from_arrays(
             [
-                pa.array(np.full(n + 1, (task << 32) + number)), pa.array(np.append(kind[text_of[example]], 0), pa.int32()), pa.array([*spelled, None], pa.string()), pa.array(np.append(key[example], np.uint64(0)).view(np.int64)),
+                pa.array(np.full(n + 1, (task << 32) + number)), pa.array(np.append(kind[text_of[example]], 0), pa.int32()), spelled, pa.array(np.append(key[example], np.uint64(0)).view(np.int64)),
                 pa.array(np.append(learned, len(ids))), pa.array(np.append(np.arange(n), 0), pa.int32()), pa.concat_arrays([pa.nulls(n, pa.binary()), pa.array([docs])]),
             ],
             [c.split()[0] for c in SEGMENTS.split(", ")],
         )
+        del groups, key, which, text_of, example
+        yield from (rows.slice(i, ROWS_AT_ONCE) for i in range(0, n + 1, ROWS_AT_ONCE))
 
 
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, bits_per_byte double"

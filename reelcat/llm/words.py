@@ -68,6 +68,13 @@ class Words:
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
+    def column(self, which: np.ndarray) -> pa.Array:
+        """The words with these numbers as an Arrow column; they must be whole characters."""
+        size = self.end[which] - self.start[which]
+        edges = np.concatenate([[0], np.cumsum(size)])
+        at = np.arange(edges[-1]) + np.repeat(self.start[which] - edges[:-1], size)
+        return pa.StringArray.from_buffers(len(which), pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(self.data[at]))
+
     def texts(self, which: np.ndarray) -> list[str]:
         """The words with these numbers. None holds a line break, so all are decoded at once."""
         size = self.end[which] - self.start[which] + 1
