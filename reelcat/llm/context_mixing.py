@@ -110,7 +110,7 @@ def learn(known: DataFrame) -> Mixer:
     Each task goes over its words online; the weights are averaged by the number of letters read.
     """
     spark = known.sparkSession
-    counts = np.minimum(summed(known.select("word"), _count, 2 << SLOT_BITS), 65535).astype(np.uint16).reshape(-1, 2)
+    counts = summed(known.select("word"), _count, 2 << SLOT_BITS).reshape(-1, 2)
     start = Mixer(counts, np.full((PLACES * 8, CONTEXTS), 1 / CONTEXTS, dtype=np.float32))
     shared = spark.sparkContext.broadcast(start)
 
