@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from reelcat.llm.fixed_table import summed
 from reelcat.llm.store import written
-from reelcat.llm.words import Words, mix, slices, words
+from reelcat.llm.words import Words, mix, powers, slices, words
 
-SLOT_BITS = 20
-#: Contexts of a bit: one, two and three bytes before it in the word, and the number of bytes before it.
-CONTEXTS = 4
+SLOT_BITS = 22
+#: Contexts of a bit: one, two and three bytes before it in the word, all of them, and the number of them.
+CONTEXTS = 5
 CLASSES = 16
 PLACES = 4
 #: Letters of words that are looked at together.
@@ -48,7 +48,10 @@ def _bits(spelled: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
         last = np.concatenate([np.zeros(min(k, len(data)), np.uint64), wide[:-k]])
         before.append(np.where(place >= k, last + np.uint64(1), np.uint64(0)))
     one, two = before[0], before[0] | before[1] << np.uint64(9)
-    contexts = np.stack([one, two, two | before[2] << np.uint64(18), np.minimum(place, 15).astype(np.uint64)])
+    up, down = powers(len(data) + 1)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((wide + np.uint64(1)) * up[: len(data)])])
+    prefix = (total[:-1] - total[start]) * down[start]
+    contexts = np.stack([one, two, two | before[2] << np.uint64(18), prefix, np.minimum(place, 15).astype(np.uint64)])
     contexts = mix(contexts * np.uint64(8) + np.arange(CONTEXTS, dtype=np.uint64)[:, None])
     word, near = np.repeat(np.arange(len(spelled)), size), np.minimum(place, PLACES - 1)
     for i in range(8):
