@@ -1,12 +1,10 @@
 """Language-model scores of whole texts by logistic context mixing.
 
-A word is spelled bit by bit. For each bit several predictors, each with its own context,
-look up how often a 0 and a 1 followed it. A small network adds up their log odds; its
-weights depend on the bit's place in the byte and the byte's in the word, and are learned
-online. This is how likely a word is that was never seen. The words that were seen refine it:
-their counts weigh in the more, the more was read, over all texts and then over those of the
-text's class, one of a few that its letters tell. Every distinct word of a class is scored once, however
-often it occurs.
+A text is read bit by bit. For each bit several predictors, each with its own context, look up
+how often a 0 and a 1 followed it, in the texts learned from and in this one so far. A small
+network adds up their log odds; its weights depend on the bit's place in the byte and the
+byte's in the word. It starts each text as the other texts left it and goes on learning while
+it reads, so the order of words counts, and what a text repeats costs it less.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcat.llm.fixed_table import summed
@@ -24,115 +22,182 @@ from reelcat.llm.store import written
 from reelcat.llm.words import Words, mix, powers, slices, words
 
 SLOT_BITS = 22
-#: Contexts of a bit: one, two and three bytes before it in the word, all of them, and the number of them.
-CONTEXTS = 5
-CLASSES = 16
+#: Contexts of a bit that all texts share: one, two and three bytes before it, the word so far, and its length.
+SHARED = 5
+#: One more is looked up in the text itself only: the word before and the word so far.
+CONTEXTS = SHARED + 1
 PLACES = 4
-#: Letters of words that are looked at together.
-AT_ONCE = 1 << 15
+#: Bytes that are looked at together. What a text teaches is kept for so many bytes, then learned anew.
+WINDOW_BITS = 18
+#: The weights of a text change after each so many bytes.
+STEP = 256
+RATE = 0.002
 #: Bytes of text that a segment holds, unless one text is longer; this bounds a task's memory.
 SEGMENT_BYTES = 12 << 20
 #: Rows of a segment that Spark gets together.
 ROWS_AT_ONCE = 1 << 16
 
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
-def _bits(spelled: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each of the eight bits of each byte of some words, a zero byte after each: which word, gate, bit and slots."""
-    data = np.frombuffer(b"".join(w + b"\0" for w in spelled), dtype=np.uint8)
-    size = np.fromiter(map(len, spelled), np.int64, len(spelled)) + 1
-    start = np.repeat(np.cumsum(size) - size, size)
-    place = np.arange(len(data)) - start
-    wide = data.astype(np.uint64)
+
+@dataclass
+class Stream:
+    """Texts as the model reads them: a space after each word, and a zero byte after each text."""
+
+    data: np.ndarray
+    first: np.ndarray  #: where each text begins, and the end
+    near: np.ndarray  #: each byte's place in its word, PLACES - 1 at most
+    contexts: np.ndarray  #: hashes, by context and byte; the low eight bits are free
+
+
+def _stream(w: Words) -> Stream:
+    count = np.diff(w.first)
+    ends = np.cumsum(count + 1) - 1
+    is_word = np.ones(len(w.hash) + len(count), bool)
+    is_word[ends] = False
+    size, source, name = np.ones(len(is_word), np.int64), np.zeros(len(is_word), np.int64), np.zeros(len(is_word) + 1, np.uint64)
+    size[is_word] += w.end - w.start
+    source[is_word] = w.start
+    name[1:][is_word] = w.hash
+    begin = np.concatenate([[0], np.cumsum(size)])
+    data = np.append(w.data, np.uint8(0))[np.arange(begin[-1]) + np.repeat(source - begin[:-1], size)]
+    data[begin[1:] - 1] = np.where(is_word, 32, 0)
+    first = begin[np.concatenate([[0], ends + 1])]
+
+    start, wide = np.repeat(begin[:-1], size), data.astype(np.uint64)
+    place, in_text = np.arange(len(data)) - start, np.arange(len(data)) - np.repeat(first[:-1], np.diff(first))
     before = []
     for k in (1, 2, 3):
         last = np.concatenate([np.zeros(min(k, len(data)), np.uint64), wide[:-k]])
-        before.append(np.where(place >= k, last + np.uint64(1), np.uint64(0)))
-    one, two = before[0], before[0] | before[1] << np.uint64(9)
+        before.append(np.where(in_text >= k, last + np.uint64(1), np.uint64(0)))
     up, down = powers(len(data) + 1)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((wide + np.uint64(1)) * up[: len(data)])])
-    prefix = (total[:-1] - total[start]) * down[start]
-    contexts = np.stack([one, two, two | before[2] << np.uint64(18), prefix, np.minimum(place, 15).astype(np.uint64)])
+    so_far = (total[:-1] - total[start]) * down[start]
+    one, two = before[0], before[0] | before[1] << np.uint64(9)
+    contexts = np.stack([one, two, two | before[2] << np.uint64(18), so_far, np.minimum(place, 15).astype(np.uint64), so_far ^ mix(np.repeat(name[:-1], size))])
     contexts = mix(contexts * np.uint64(8) + np.arange(CONTEXTS, dtype=np.uint64)[:, None])
-    word, near = np.repeat(np.arange(len(spelled)), size), np.minimum(place, PLACES - 1)
-    for i in range(8):
-        node = (wide | np.uint64(256)) >> np.uint64(8 - i)
-        slots = ((contexts ^ node) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-        yield word, near * 8 + i, data >> (7 - i) & 1, slots
+    return Stream(data, first, np.minimum(place, PLACES - 1), contexts & ~np.uint64(255))
 
 
-def _chunks(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
-    spelled, size, first = column.cast(pa.binary()).to_pylist(), 0, 0
-    for i, word in enumerate(spelled):
-        size += len(word) + 1
-        if size >= AT_ONCE or i == len(spelled) - 1:
-            yield first, spelled[first : i + 1]
-            first, size = i + 1, 0
+def _nodes(contexts: np.ndarray, data: np.ndarray, i: int) -> np.ndarray:
+    """Hashes of a context and the bits of the byte before bit i."""
+    return (contexts ^ mix((data.astype(np.uint64) | np.uint64(256)) >> np.uint64(8 - i))) * _ODD
+
+
+def _slots(nodes: np.ndarray) -> np.ndarray:
+    return (nodes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
 def _count(batch: pa.RecordBatch, table: np.ndarray) -> None:
-    for _, spelled in _chunks(batch.column(0)):
-        for _, _, bit, slots in _bits(spelled):
-            np.add.at(table, (slots * 2 + bit).ravel(), 1)
+    for w in words(batch.column(0)):
+        s = _stream(w)
+        for context in s.contexts[:SHARED]:
+            # Equal bytes after equal contexts are counted together.
+            both = np.sort(context | s.data)
+            new = np.flatnonzero(np.concatenate([[True], both[1:] != both[:-1]]))
+            n, data = np.diff(np.append(new, len(both))).astype(np.uint32), (both[new] & np.uint64(255)).astype(np.uint8)
+            for i in range(8):
+                np.add.at(table, _slots(_nodes(both[new] & ~np.uint64(255), data, i)) * 2 + (data >> (7 - i) & 1), n)
+
+
+def _windows(s: Stream) -> Iterator[tuple[slice, np.ndarray]]:
+    """Stretches of whole texts, or of parts of a longer one, and the text of each byte."""
+    most, i = 1 << WINDOW_BITS, 0
+    text = np.repeat(np.arange(len(s.first) - 1), np.diff(s.first))
+    while i < len(s.data):
+        whole = int(s.first[np.searchsorted(s.first, i + most, side="right") - 1])
+        j = whole if whole > i else min(i + most, len(s.data))
+        yield slice(i, j), text[i:j]
+        i = j
 
 
 @dataclass
 class Mixer:
     counts: np.ndarray  #: of zeros and ones, by slot
-    weights: np.ndarray  #: by gate and context
-    odds: np.ndarray | None = None  #: the counts' log odds, once they are needed
-
-    def inputs(self, slots: np.ndarray, bit: np.ndarray) -> np.ndarray:
-        """The predictors' log odds, as if this bit had not been counted."""
-        seen = self.counts[slots].astype(np.float32)
-        return np.log((seen[..., 1] - bit + 0.3) / (seen[..., 0] - (1 - bit) + 0.3))
-
-    def spelling(self, column: pa.Array) -> np.ndarray:
-        """The natural logarithm of each word's probability, spelled with its end."""
-        out = np.zeros(len(column))
-        if self.odds is None:
-            self.odds = np.log((self.counts[:, 1] + np.float32(0.3)) / (self.counts[:, 0] + np.float32(0.3)))
-        for first, spelled in _chunks(column):
-            cost = np.float32(0)
-            for word, gate, bit, slots in _bits(spelled):
-                odds = sum(w[gate] * self.odds[s] for w, s in zip(self.weights.T, slots))
-                against = np.where(bit, -odds, odds)
-                cost = cost + np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
-            out[first : first + len(spelled)] = -np.bincount(word, cost, len(spelled))
+    weights: np.ndarray  #: by place in the word, bit and context
+
+    def _odds(self, context: np.ndarray, k: int, data: np.ndarray, i: int, text: np.ndarray, learned: np.ndarray) -> np.ndarray:
+        """A predictor's log odds for bit i of each byte, from the other texts and what came before in its own."""
+        n, low = len(data), np.uint64((1 << WINDOW_BITS) - 1)
+        nodes, bit, place = _nodes(context, data, i), data >> (7 - i) & 1, np.arange(n)
+        ranked = np.sort((nodes ^ text) * _ODD & ~low | place.astype(np.uint64))
+        at, ranked = (ranked & low).view(np.int64), ranked >> np.uint64(WINDOW_BITS)
+        new = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+        size = np.diff(np.append(new, n))
+        ones = np.concatenate([[0], np.cumsum(bit[at], dtype=np.int64)])
+        ones_from, zeros_from = ones[new], new - ones[new]
+        if k < SHARED:  # the counts of all texts hold those of this one, if it was learned from
+            known, more = learned[at[new]], ones[new + size] - ones[new]
+            ones_from, zeros_from = ones_from + more * known, zeros_from + (size - more) * known
+        here = np.empty((n, 2), np.float32)
+        here[:, 0], here[:, 1] = place - ones[:-1] - np.repeat(zeros_from, size), ones[:-1] - np.repeat(ones_from, size)
+        # Both counts of a slot are moved as one value.
+        seen = np.empty(n, np.uint64)
+        seen[at] = here.view(np.uint64)[:, 0]
+        seen = seen.view(np.float32).reshape(n, 2)
+        if k < SHARED:
+            seen += self.counts.view(np.uint64)[:, 0].take(_slots(nodes)).view(np.float32).reshape(n, 2)
+            np.maximum(seen, 0, out=seen)
+        return np.log((seen[:, 1] + np.float32(0.3)) / (seen[:, 0] + np.float32(0.3)))
+
+    def read(self, w: Words, learned: np.ndarray, keep: bool = False) -> np.ndarray:
+        """The natural logarithm of each text's probability. ``learned`` tells which texts the counts hold.
+
+        With ``keep``, texts are read one after the other as if they were one, and the weights stay as the last left them.
+        """
+        s, out = _stream(w), np.zeros(len(learned))
+        for window, text in _windows(s):
+            data, who = s.data[window], np.zeros_like(text) if keep else text - text[0]
+            begin = np.maximum(s.first[text], window.start) if not keep else window.start
+            step = (np.arange(window.start, window.stop) - begin) // STEP
+            group = (step * (who[-1] + 1) + who) * PLACES + s.near[window]
+            order = np.argsort(group, kind="stable")
+            salt, known = mix(text.astype(np.uint64) + np.uint64(1)), learned[text]
+            x = np.empty((8, CONTEXTS, len(data)), np.float32)
+            for k, context in enumerate(s.contexts[:, window]):
+                for i in range(8):
+                    x[i, k] = self._odds(context, k, data, i, salt, known)[order]
+            group, sign = group[order], 1 - 2 * np.unpackbits(data[order][None], axis=0).astype(np.float32)
+            new = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
+            size, whose = np.diff(np.append(new, len(data))), group[new] % ((who[-1] + 1) * PLACES)
+            weights = np.tile(self.weights, (who[-1] + 1, 1, 1))
+            cost = np.empty(len(data))
+            steps = np.searchsorted(group[new], np.arange(step.max() + 2) * (who[-1] + 1) * PLACES)
+            for a, b in zip(steps[:-1], steps[1:]):
+                part = slice(new[a], new[b - 1] + size[b - 1])
+                now = x[:, :, part]
+                against = sign[:, part] * (np.repeat(weights[whose[a:b]].transpose(1, 2, 0), size[a:b], axis=2) * now).sum(axis=1)
+                odds = np.exp(np.clip(against, -80, 80))
+                cost[part] = np.log1p(odds).sum(axis=0)
+                error = -sign[:, part] * (odds / (1 + odds))
+                weights[whose[a:b]] += RATE * np.add.reduceat(error[:, None] * now, new[a:b] - new[a], axis=2).transpose(2, 0, 1)
+            if keep:
+                self.weights = weights
+            out -= np.bincount(text[order], cost, len(out))
         return out
 
 
-def refined(count: np.ndarray, tokens: np.ndarray | int, types: np.ndarray | int, score: np.ndarray) -> np.ndarray:
-    """A word's log probability after counts: the one from before weighs as much as the distinct words read."""
-    types = np.maximum(types, 1)
-    return np.logaddexp(np.log(np.maximum(count, 1e-300)), np.log(types) + score) - np.log(tokens + types)
-
+def learn(texts: DataFrame) -> Mixer:
+    """Learn from the first column of ``texts``: first all counts, then the weights.
 
-def learn(known: DataFrame) -> Mixer:
-    """Learn to spell from the distinct words ``known(word)``: first all counts, then the weights.
-
-    Each task goes over its words online; the weights are averaged by the number of letters read.
+    Each task goes over its texts online; the weights are averaged by the number of bytes read.
     """
-    spark = known.sparkSession
-    counts = summed(known.select("word"), _count, 2 << SLOT_BITS).reshape(-1, 2)
-    start = Mixer(counts, np.full((PLACES * 8, CONTEXTS), 1 / CONTEXTS, dtype=np.float32))
+    spark = texts.sparkSession
+    # Single precision keeps the ratio of any two counts.
+    counts = summed(texts, _count, 2 << SLOT_BITS).astype(np.float32).reshape(-1, 2)
+    start = Mixer(counts, np.full((PLACES, 8, CONTEXTS), 1 / CONTEXTS, dtype=np.float32))
     shared = spark.sparkContext.broadcast(start)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, n = Mixer(shared.value.counts, start.weights.copy()), 0
+        mixer, n = Mixer(shared.value.counts, shared.value.weights), 0
         for batch in batches:
-            for _, spelled in _chunks(batch.column(0)):
-                for _, gate, bit, slots in _bits(spelled):
-                    x = mixer.inputs(slots, bit)
-                    error = bit - 1 / (1 + np.exp(-(mixer.weights[gate] * x.T).sum(axis=1)))
-                    size = np.maximum(np.bincount(gate, minlength=PLACES * 8), 1)
-                    step = np.stack([np.bincount(gate, error * c, PLACES * 8) for c in x], axis=1) / size[:, None]
-                    mixer.weights += (0.02 * step).astype(np.float32)
-                n += sum(map(len, spelled)) + len(spelled)
+            for w in words(batch.column(0)):
+                mixer.read(w, np.ones(len(w.first) - 1, bool), keep=True)
+                n += len(w.data) + len(w.first) - 1
         yield pa.RecordBatch.from_arrays([pa.array([float(n)]), pa.array([mixer.weights.ravel().astype(float).tolist()])], ["n", "weights"])
 
-    start.weights.setflags(write=False)
     place = F.posexplode("weights").alias("place", "weight")
-    parts = known.select("word").mapInArrow(run, "n double, weights array<double>").where("n > 0").select("n", place)
+    parts = texts.mapInArrow(run, "n double, weights array<double>").where("n > 0").select("n", place)
     means = parts.groupBy("place").agg((F.sum(F.col("n") * F.col("weight")) / F.sum("n")).alias("weight")).collect()
     weights = start.weights.ravel().copy()
     for place, weight in means:
@@ -140,70 +205,43 @@ def learn(known: DataFrame) -> Mixer:
     return Mixer(counts, weights.reshape(start.weights.shape))
 
 
-def _class_of(w: Words) -> np.ndarray:
-    """A text's class: its commonest byte that ends a non-ASCII character, by sixteens; texts without such are class 0."""
-    n = len(w.offsets) - 1
-    ends = np.flatnonzero((w.data >= 0x80) & (w.data < 0xC0))
-    text = np.searchsorted(w.offsets, ends, side="right") - 1
-    seen = np.bincount(text * 64 + (w.data[ends] & 63), minlength=64 * n).reshape(n, 64)
-    return np.where(seen.any(axis=1), 1 + (seen.argmax(axis=1) % (CLASSES - 1)), 0)
-
-
-#: A row is a distinct word of a class in a segment of documents, or (word null) the documents themselves.
-SEGMENTS = "segment long, class int, word string, key long, n long, place int, docs binary"
-
-
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    from pyspark import TaskContext
-
-    task = TaskContext.get().partitionId()
-    for number, batch in enumerate(s for b in batches for s in slices(b, SEGMENT_BYTES)):
-        groups = list(words(batch.column(1)))
-        if not groups:
-            continue
-        held = batch.column(2).to_numpy(zero_copy_only=False)
-        kind, count = np.concatenate([_class_of(w) for w in groups]), np.concatenate([np.diff(w.first) for w in groups])
-        # The end of a text is a word without letters, so that only its end is spelled.
-        ends = np.cumsum(count + 1) - 1
-        key = np.empty(int(count.sum()) + len(count), np.uint64)
-        is_end = np.zeros(len(key), bool)
-        is_end[ends] = True
-        key[~is_end], key[is_end] = np.concatenate([w.hash for w in groups]), 0
-        key = mix(key + np.repeat(kind, count + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        order = np.argsort(key)
-        ranked = key[order]
-        new = np.concatenate([[True], ranked[1:] != ranked[:-1]])
-        which = np.empty(len(key), np.int64)
-        which[order] = np.cumsum(new) - 1
-        example = np.sort(order[new])
-        rank = np.empty(len(example), np.int64)
-        rank[which[example]] = np.arange(len(example))
-        which = rank[which].astype("<i4")
-        del order, ranked, new, rank
-        text_of = np.repeat(np.arange(len(count)), count + 1)
-        learned = np.bincount(which, ~held[text_of], len(example)).astype(np.int64)
-        plain = ~is_end[example]
-        number_in_words = example[plain] - text_of[example[plain]]
-        at, out = 0, []
-        for w in groups:
-            out.append(w.column(number_in_words[np.searchsorted(number_in_words, at) : np.searchsorted(number_in_words, at + len(w.hash))] - at))
-            at += len(w.hash)
-        # The ends take the empty word put last; the documents' row has none.
-        row = np.append(np.where(plain, np.cumsum(plain) - 1, plain.sum()), 0)
-        spelled = pa.concat_arrays([*out, pa.array([""])]).take(pa.array(row, mask=np.arange(len(row)) == len(plain)))
-        ids = batch.column(0).fill_null(-1 << 63).to_numpy()
-        letters = np.concatenate([np.bincount(w.text_of_word(), w.end - w.start, len(w.first) - 1) for w in groups]).astype(np.int64)
-        docs = np.stack([ids, held.astype(np.int64), letters + count + 1, count + 1]).astype("<i8").tobytes() + which.tobytes()
-        n = len(example)
-        rows = pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.full(n + 1, (task << 32) + number)), pa.array(np.append(kind[text_of[example]], 0), pa.int32()), spelled, pa.array(np.append(key[example], np.uint64(0)).view(np.int64)),
-                pa.array(np.append(learned, len(ids))), pa.array(np.append(np.arange(n), 0), pa.int32()), pa.concat_arrays([pa.nulls(n, pa.binary()), pa.array([docs])]),
-            ],
-            [c.split()[0] for c in SEGMENTS.split(", ")],
-        )
-        del groups, key, which, text_of, example
-        yield from (rows.slice(i, ROWS_AT_ONCE) for i in range(0, n + 1, ROWS_AT_ONCE))
+#: A row is a distinct word in a segment of documents, or (docs not null) the documents themselves.
+SEGMENTS = "segment long, key long, n long, place int, docs binary"
+
+
+def _split(shared):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        task, mixer = TaskContext.get().partitionId(), shared.value
+        for number, batch in enumerate(s for b in batches for s in slices(b, SEGMENT_BYTES)):
+            held = batch.column(2).to_numpy(zero_copy_only=False)
+            keys, counts, lengths, scores = [], [], [], []
+            for w in words(batch.column(1)):
+                count = np.diff(w.first)
+                # The end of a text is a token, too.
+                keys.append(np.insert(w.hash, w.first[1:], 0))
+                counts.append(count + 1)
+                lengths.append(np.bincount(w.text_of_word(), w.end - w.start, len(count)).astype(np.int64) + count + 1)
+                scores.append(mixer.read(w, ~held[w.rows]) / np.log(10))
+            if not keys:
+                continue
+            count = np.concatenate(counts)
+            key, which = np.unique(np.concatenate(keys), return_inverse=True)
+            learned = np.bincount(which, np.repeat(~held, count), len(key)).astype(np.int64)
+            ids = batch.column(0).fill_null(-1 << 63).to_numpy()
+            docs = np.stack([ids, held.astype(np.int64), np.concatenate(lengths), count, np.concatenate(scores).view(np.int64)]).astype("<i8").tobytes() + which.astype("<i4").tobytes()
+            n = len(key)
+            rows = pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.full(n + 1, (task << 32) + number)), pa.array(np.append(key, np.uint64(0)).view(np.int64)), pa.array(np.append(learned, len(ids))),
+                    pa.array(np.append(np.arange(n), 0), pa.int32()), pa.concat_arrays([pa.nulls(n, pa.binary()), pa.array([docs])]),
+                ],
+                [c.split()[0] for c in SEGMENTS.split(", ")],
+            )
+            yield from (rows.slice(i, ROWS_AT_ONCE) for i in range(0, n + 1, ROWS_AT_ONCE))
+
+    return run
 
 
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, bits_per_byte double"
@@ -213,16 +251,14 @@ def _add_up(total: int):
     def run(table: pa.Table) -> pa.Table:
         head = table["docs"].is_valid().to_pylist().index(True)
         n, data = table["n"][head].as_py(), table["docs"][head].as_py()
-        ids, held, length, size = np.frombuffer(data, "<i8", 4 * n).reshape(4, n)
-        which = np.frombuffer(data, "<i4", offset=32 * n)
+        ids, held, length, size, score = np.frombuffer(data, "<i8", 5 * n).reshape(5, n)
+        which, score = np.frombuffer(data, "<i4", offset=40 * n), score.view("<f8")
         rows = np.delete(np.arange(len(table)), head)
-        seen, score = np.zeros(len(rows)), np.zeros(len(rows))
-        place = table["place"].to_numpy()[rows]
-        seen[place], score[place] = table["n"].to_numpy()[rows], table["score"].to_numpy()[rows]
+        seen = np.zeros(len(rows))
+        seen[table["place"].to_numpy()[rows]] = table["n"].to_numpy()[rows]
         begin = np.cumsum(size) - size
-        sums = [np.add.reduceat(v[which], begin) for v in ((seen > 0).astype(np.int64), np.log10((seen + 1) / total), score)]
-        score = sums[2] - np.log10(CLASSES)  # naming the class takes some bits, too
-        return pa.table([pa.array(ids, mask=ids == -1 << 63), pa.array(held == 1), pa.array(size), pa.array(sums[0]), pa.array(sums[1]), pa.array(score), pa.array(-score / np.log10(2) / length)], names=[c.split()[0] for c in SCORES.split(", ")])
+        known, base = (np.add.reduceat(v[which], begin) for v in ((seen > 0).astype(np.int64), np.log10((seen + 1) / total)))
+        return pa.table([pa.array(ids, mask=ids == -1 << 63), pa.array(held == 1), *map(pa.array, (size, known, base, score, -score / np.log10(2) / length))], names=[c.split()[0] for c in SCORES.split(", ")])
 
     return run
 
@@ -234,35 +270,17 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     n_tokens, n_known, base_score, score, bits_per_byte, train_tokens``: known tokens occur in the texts learned
     from, ``base_score`` comes from their plain counts plus one, ``score`` is the decimal logarithm of the text's
     probability by the model, also given as bits for each byte of the tokens with one space or end after
-    each. Null texts count as empty and have an end only. Rows count each for itself, also where
-    they share an id. With nothing to learn from, all words are spelled by even odds.
+    each. A text that was learned from is scored by what the others taught. Null texts count as empty and have
+    an end only. Rows count each for itself, also where they share an id.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    segments = written(rows.mapInArrow(_split, SEGMENTS), "segments")
-    found = segments.where("word is not null")
-    per_word = Window.partitionBy("word")
-    vocabulary = found.repartition("word").groupBy("word", "class").agg(F.sum("n").alias("in_class"), F.min("key").alias("key")).withColumn("seen", F.sum("in_class").over(per_word))
-    vocabulary = written(vocabulary, "vocabulary")
-    sizes = np.zeros((CLASSES, 2))
-    for kind, tokens, types in vocabulary.groupBy("class").agg(F.sum("in_class"), F.count_if(F.col("in_class") > 0)).collect():
-        sizes[kind] = tokens, types
-    known = vocabulary.where("seen > 0").groupBy("word").agg(F.max("seen"))
-    known = written(known.select("word"), "known_words")
-    mixer = spark.sparkContext.broadcast(learn(known))
-    train_tokens, train_types = int(sizes[:, 0].sum()), known.count()
-
-    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kind, in_class, seen = (batch.column(i).to_numpy() for i in (1, 2, 3))
-            score = refined(seen, train_tokens, train_types, mixer.value.spelling(batch.column(0)))
-            score = refined(in_class, *sizes[kind].T, score)
-            yield pa.RecordBatch.from_arrays([batch.column(4), batch.column(3), pa.array((score / np.log(10)).astype(np.float32))], ["key", "n", "score"])
-
-    scored = vocabulary.select("word", "class", "in_class", "seen", "key").mapInArrow(refine, "key long, n long, score float")
-    scored = written(scored, "scored_words")
-    places = found.select("segment", "key", "place").join(scored, "key").select("segment", "n", "place", "score", F.lit(None).cast("binary").alias("docs"))
-    texts = segments.where("word is null").select("segment", "n", "place", F.lit(0.0).cast("float").alias("score"), "docs")
-    total = train_tokens + train_types + 1
-    out = places.unionByName(texts).groupBy("segment").applyInArrow(_add_up(total), SCORES)
+    mixer = spark.sparkContext.broadcast(learn(rows.where("not held_out").select("text")))
+    segments = written(rows.mapInArrow(_split(mixer), SEGMENTS), "segments")
+    found = segments.where("docs is null")
+    vocabulary = written(found.groupBy("key").agg(F.sum("n").alias("n")), "vocabulary")
+    train_tokens, train_types = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    places = found.select("segment", "key", "place").join(vocabulary, "key").select("segment", "n", "place", F.lit(None).cast("binary").alias("docs"))
+    texts = segments.where("docs is not null").select("segment", "n", "place", "docs")
+    out = places.unionByName(texts).groupBy("segment").applyInArrow(_add_up(train_tokens + train_types + 1), SCORES)
     return out.withColumn("train_tokens", F.lit(train_tokens).cast("long"))

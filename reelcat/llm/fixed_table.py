@@ -34,10 +34,10 @@ def summed(rows: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None],
         for batch in batches:
             for i, part in zip(batch.column(0).to_pylist(), batch.column(1)):
                 more = np.frombuffer(zlib.decompress(part.as_py()), dtype=np.uint32)
-                total[i] = np.minimum(total[i] + more, 0xFFFFFFFF) if i in total else more.astype(np.uint64)
-        yield _batch({i: zlib.compress(t.astype(np.uint32).tobytes(), 1) for i, t in total.items()})
+                total[i] = total[i] + more if i in total else more.astype(np.uint64)
+        yield _batch({i: zlib.compress(t.tobytes(), 1) for i, t in total.items()})
 
-    out = np.zeros((size // CHUNK, CHUNK), dtype=np.uint32)
+    out = np.zeros((size // CHUNK, CHUNK), dtype=np.uint64)
     for i, part in rows.mapInArrow(tally, _PARTS).repartition("chunk").mapInArrow(add, _PARTS).toLocalIterator():
-        out[i] = np.frombuffer(zlib.decompress(part), dtype=np.uint32)
+        out[i] = np.frombuffer(zlib.decompress(part), dtype=np.uint64)
     return out.reshape(-1)
