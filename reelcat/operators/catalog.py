@@ -586,3 +586,19 @@ def movie_listing_page(movies: DataFrame, page: int = 3, page_size: int = 50) ->
         .where(F.col("position") > start)
         .select("position", "movie_id", "name", "rank")
     )
+
+
+def career_gaps(roles: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per actor, the longest run of years between two releases, the first of equally long ones.
+
+    Movies without a readable year are left out. Credits are reduced to an actor's years before they
+    are put in order, so an actor with very many credits is no larger than others.
+    """
+    years = roles.select("actor_id", "movie_id").join(movies.where("year > 0").select("movie_id", "year"), "movie_id").select("actor_id", "year").distinct()
+    following = F.lead("year").over(Window.partitionBy("actor_id").orderBy("year"))
+    gaps = years.withColumn("gap", F.coalesce(following - F.col("year") - 1, F.lit(0)))
+    longest = gaps.groupBy("actor_id").agg(F.max(F.struct("gap", (-F.col("year")).alias("back"))).alias("g"))
+    some, year = F.col("g.gap") > 0, -F.col("g.back")
+    return longest.select(
+        "actor_id", F.col("g.gap").alias("gap_years"), F.when(some, year + 1).alias("gap_from"), F.when(some, year + F.col("g.gap")).alias("gap_to")
+    )

@@ -114,6 +114,29 @@ def duplicate_owned(my_movies: DataFrame) -> DataFrame:
     )
 
 
+def dashboard(my_movies: DataFrame, movies: DataFrame, genres: DataFrame) -> DataFrame:
+    """Entries and ratings per genre, decade and location of owned movies, with a subtotal for each choice of them left out.
+
+    ``all_genres``, ``all_decades`` and ``all_locations`` tell a column that is left out from one
+    that is null. An entry counts once in each row, so subtotals over genres are taken from the entries
+    themselves, not from their rows per genre.
+    """
+    entries = my_movies.select("movie_id", "location", "personal_rating").join(movies.select("movie_id", "year", "rank"), "movie_id")
+    entries = entries.select(
+        "movie_id", decade().alias("decade"), "location", "personal_rating", (F.col("personal_rating") - F.col("rank")).alias("delta")
+    )
+    labelled = entries.join(genres.select("movie_id", "genre").distinct(), "movie_id", "left").withColumn("all_genres", F.lit(False))
+    rows = labelled.unionByName(entries.withColumn("genre", F.lit(None).cast("string")).withColumn("all_genres", F.lit(True)))
+    for column, left_out in (("decade", "all_decades"), ("location", "all_locations")):
+        rows = rows.withColumn(left_out, F.explode(F.array(F.lit(False), F.lit(True)))).withColumn(column, F.when(~F.col(left_out), F.col(column)))
+    return rows.groupBy("genre", "decade", "location", "all_genres", "all_decades", "all_locations").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count("personal_rating").alias("rated_entries"),
+        F.avg("personal_rating").alias("avg_personal_rating"),
+        F.avg("delta").alias("avg_delta"),
+    )
+
+
 def tag_counts(my_movies: DataFrame) -> DataFrame:
     """Entries, rated entries and mean personal rating per free tag in the notes."""
     tags = F.array_distinct(

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcat.operators import catalog as cat
-from reelcat.operators import costars, sketches
+from reelcat.operators import centrality, costars, sketches
 from reelcat.sources.storage import fresh_folder, write_parquet
 from reelcat.sources.tables import read_table
 
@@ -492,3 +492,24 @@ WHERE position BETWEEN 101 AND 150 ORDER BY position
 def movie_listing_page(spark: SparkSession, folder: str, page: int = 3, page_size: int = 50) -> DataFrame:
     (movies,) = _t(spark, folder, "movies")
     return cat.movie_listing_page(movies, page, page_size)
+
+
+def actor_centrality(spark: SparkSession, folder: str, accuracy: float = 0.01) -> DataFrame:
+    """How much each actor holds the co-star network together, as shares that sum to 1."""
+    roles, actors = _t(spark, folder, "roles", "actors")
+    return centrality.actor_centrality(roles, actors, accuracy)
+
+
+CAREER_GAPS_SQL = """
+WITH y AS (SELECT DISTINCT r.actor_id, m.year FROM roles r JOIN movies m USING (movie_id) WHERE m.year > 0),
+g AS (SELECT actor_id, year, coalesce(lead(year) OVER (PARTITION BY actor_id ORDER BY year) - year - 1, 0) AS gap FROM y)
+SELECT DISTINCT ON (actor_id) actor_id, gap AS gap_years, CASE WHEN gap > 0 THEN year + 1 END AS gap_from,
+       CASE WHEN gap > 0 THEN year + gap END AS gap_to
+FROM g ORDER BY actor_id, gap DESC, year
+"""
+
+
+def actor_career_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The longest run of years that each actor was without a release."""
+    roles, movies = _t(spark, folder, "roles", "movies")
+    return cat.career_gaps(roles, movies)

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcat.operators import collection as col
-from reelcat.sources.storage import publish, fresh_folder, write_parquet
+from reelcat.operators import history
+from reelcat.sources.storage import fresh_folder, last_given_id, publish, write_parquet
 from reelcat.sources.tables import SCHEMAS, current_paths, read_current, read_table
 
 
@@ -27,10 +28,11 @@ def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, n) for n in names]
 
 
-def _publish_collection(df: DataFrame, output: str | None, label: str) -> DataFrame:
+def _publish_collection(df: DataFrame, output: str | None, label: str, before: DataFrame) -> DataFrame:
+    """Publish the entries that ``before`` became. The highest id of these is kept, even if its entry is deleted."""
     spark = df.sparkSession
     root = output or fresh_folder(spark, "collection")
-    snap = publish(root, {"my_movies": df}, label)
+    snap = publish(root, {"my_movies": df}, label, last_id=before.agg(F.max("my_id")).first()[0])
     return spark.read.schema(SCHEMAS["my_movies"]).parquet(f"{snap}/my_movies.parquet")
 
 
@@ -114,15 +116,19 @@ FROM b
 
 
 def collection_append(spark: SparkSession, folder: str, output: str | None = None, last_id: int | None = None) -> DataFrame:
-    """Number the feed's inserts after the stored ids and publish the grown collection.
+    """Number the feed's inserts after all ids ever given under ``output`` and publish the grown collection.
 
     Returns the appended rows with the edit they came from.
     """
     root = output or fresh_folder(spark, "collection_append")
     before = current_paths(spark, folder, "my_movies", root)
-    batch = col.append_batch(read_current(spark, folder, "my_movies", root), read_table(spark, folder, "collection_edits"), last_id)
+    entries = read_current(spark, folder, "my_movies", root)
+    if last_id is None:
+        given = entries.agg(F.max("my_id")).first()[0]
+        last_id = max(i for i in (0, given, last_given_id(spark, root)) if i is not None)
+    batch = col.append_batch(entries, read_table(spark, folder, "collection_edits"), last_id)
     added = write_parquet(batch, f"{root}/_batches/{uuid.uuid4().hex}.parquet")
-    publish(root, {"my_movies": added.select(*col.COLLECTION_COLUMNS)}, "append", onto={"my_movies": before})
+    publish(root, {"my_movies": added.select(*col.COLLECTION_COLUMNS)}, "append", onto={"my_movies": before}, last_id=max(last_id, added.agg(F.max("my_id")).first()[0] or last_id))
     return added
 
 
@@ -139,7 +145,7 @@ WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.my_id = m.my_id)
 
 def collection_apply_edits(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     my_movies, edits = read_current(spark, folder, "my_movies", output), read_table(spark, folder, "collection_edits")
-    return _publish_collection(col.apply_edits(my_movies, edits), output, "apply-edits")
+    return _publish_collection(col.apply_edits(my_movies, edits), output, "apply-edits", my_movies)
 
 
 COLLECTION_AS_OF_SQL = """
@@ -168,7 +174,7 @@ WHERE NOT coalesce(lower(regexp_replace(location, '^[\\s\\x0b\\x{85}\\pZ]+|[\\s\
 def collection_bulk_delete(spark: SparkSession, folder: str, predicate: Column | None = None,
                            output: str | None = None) -> DataFrame:
     my_movies = read_current(spark, folder, "my_movies", output)
-    return _publish_collection(col.bulk_delete(my_movies, predicate), output, "bulk-delete")
+    return _publish_collection(col.bulk_delete(my_movies, predicate), output, "bulk-delete", my_movies)
 
 
 NORMALIZED_LOCATIONS_SQL = """
@@ -179,7 +185,7 @@ FROM my_movies
 
 def collection_bulk_update(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     my_movies = read_current(spark, folder, "my_movies", output)
-    return _publish_collection(col.bulk_update_locations(my_movies), output, "bulk-update")
+    return _publish_collection(col.bulk_update_locations(my_movies), output, "bulk-update", my_movies)
 
 
 LOCATION_SUMMARY_SQL = """
@@ -275,3 +281,36 @@ FROM h WHERE o <> 'delete'
 def collection_rating_history(spark: SparkSession, folder: str) -> DataFrame:
     my_movies, edits = _t(spark, folder, "my_movies", "collection_edits")
     return col.rating_history(my_movies, edits)
+
+
+ENTRY_VERSIONS_SQL = """
+WITH e AS (SELECT DISTINCT ON (edit_id) *, lower(regexp_replace(op, '^[\\s\\x0b\\x{85}\\pZ]+|[\\s\\x0b\\x{85}\\pZ]+$', '', 'g')) AS o FROM collection_edits),
+a AS (SELECT DISTINCT ON (my_id, edited_at) * FROM e WHERE o IN ('insert', 'update', 'upsert', 'delete') ORDER BY my_id, edited_at, edit_id DESC),
+v AS (SELECT *, lead(edited_at) OVER (PARTITION BY my_id ORDER BY edited_at) AS valid_to FROM a)
+SELECT my_id, edited_at AS valid_from, valid_to, movie_id, location, personal_rating, notes FROM v WHERE o <> 'delete'
+UNION ALL
+SELECT my_id, NULL, (SELECT min(edited_at) FROM a WHERE a.my_id = m.my_id), movie_id, location, personal_rating, notes FROM my_movies m
+"""
+
+
+def collection_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of every entry with the time that it held."""
+    my_movies, edits = _t(spark, folder, "my_movies", "collection_edits")
+    return history.versions(my_movies, edits)
+
+
+DASHBOARD_SQL = """
+WITH e AS (SELECT c.movie_id, (m.year // 10) * 10 AS decade, c.location, c.personal_rating AS rating, c.personal_rating - m.rank AS delta
+           FROM my_movies c JOIN movies m USING (movie_id)),
+r AS (SELECT e.*, g.genre, false AS all_genres FROM e LEFT JOIN (SELECT DISTINCT movie_id, genre FROM genres) g USING (movie_id)
+      UNION ALL SELECT e.*, NULL, true FROM e)
+SELECT genre, decade, location, all_genres, grouping(decade) = 1 AS all_decades, grouping(location) = 1 AS all_locations,
+       count(*) AS entries, count(rating) AS rated_entries, avg(rating) AS avg_personal_rating, avg(delta) AS avg_delta
+FROM r GROUP BY all_genres, genre, CUBE (decade, location)
+"""
+
+
+def collection_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries and ratings by genre, decade and location, with every subtotal."""
+    my_movies, movies, genres = _t(spark, folder, "my_movies", "movies", "genres")
+    return col.dashboard(my_movies, movies, genres)

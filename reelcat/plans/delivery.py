@@ -7,11 +7,12 @@ delivered file) stored beside the catalog tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelcat.operators import ingest
+from reelcat.operators import history, ingest
 from reelcat.sources import delivery
-from reelcat.sources.storage import publish, fresh_folder, write_parquet
-from reelcat.sources.tables import SCHEMAS, current_paths, read_current, read_table
+from reelcat.sources.storage import committed_times, fresh_folder, publish, published_paths, write_parquet
+from reelcat.sources.tables import CATALOG_TABLES, SCHEMAS, current_paths, read_current, read_table
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,11 +50,14 @@ def catalog_full_refresh(spark: SparkSession, folder: str, output: str | None =
 
 
 def catalog_append(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Append the delivered movies and actors to those stored, or to those appended to ``output`` before."""
+    """Append the delivered movies and actors to those stored, or to those that ``output`` holds already.
+
+    ``output`` can then be given to every job in place of ``folder``.
+    """
     lines, root = _lines(spark, folder), output or fresh_folder(spark, "catalog_append")
     offered = {"movies": delivery.load_movies(lines), "actors": delivery.load_actors(lines)}
-    stored = {n: read_current(spark, folder, n, f"{root}/{n}") for n in offered}
-    return ingest.append(stored, offered, root, {n: current_paths(spark, folder, n, f"{root}/{n}") for n in offered})
+    stored = {n: read_current(spark, folder, n, root) for n in offered}
+    return ingest.append(stored, offered, root, {n: current_paths(spark, folder, n, root) for n in CATALOG_TABLES})
 
 
 def catalog_movie_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -76,3 +80,21 @@ def clustered_layout(spark: SparkSession, folder: str, output: str | None = None
     write_parquet(ingest.clustered(roles, ["actor_id", "movie_id"]), f"{out}/roles_by_actor.parquet")
     write_parquet(ingest.clustered(genres, ["movie_id", "genre"]), f"{out}/genres_by_movie.parquet")
     return by_movie.select(*SCHEMAS["roles"].fieldNames())
+
+
+def catalog_refresh_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Rows per table and snapshot of the catalog, and what changed since the snapshot before.
+
+    Reads the table of past snapshots in ``folder``, or the snapshots that refreshes and appends published under ``output``.
+    """
+    if not output:
+        return history.refresh_history(read_table(spark, folder, "catalog_snapshots"))
+    schema = SCHEMAS["catalog_snapshots"]
+    rows = spark.createDataFrame([], schema)
+    for commit, at in committed_times(spark, output).items():
+        for name, paths in published_paths(spark, output, commit).items():
+            if name in CATALOG_TABLES:
+                stored = spark.read.schema(SCHEMAS[name]).parquet(*paths)
+                stored = stored.select(F.lit(name).alias("table_name"), F.lit(at).alias("committed_at"), "*")
+                rows = rows.unionByName(stored, allowMissingColumns=True)
+    return history.refresh_history(rows)

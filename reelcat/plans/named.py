@@ -44,5 +44,5 @@ ORDER BY actors DESC, g.genre
 
 def adhoc_sql(spark: SparkSession, folder: str, text: str = DEFAULT_SQL, args: dict | None = None) -> DataFrame:
     """Register the stored tables as views and run ``text`` (Spark SQL, named ``:args``)."""
-    register_views(spark, folder, TABLE_NAMES[:5])
+    register_views(spark, folder, TABLE_NAMES[:6])
     return spark.sql(text, args=args)

@@ -20,6 +20,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 COMMITS = "_commits"
+#: Where a commit marker keeps the highest id ever given.
+LAST_ID = "#last_id"
 
 
 def shared_folder(spark: SparkSession, *parts: str) -> str:
@@ -63,11 +65,13 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def publish(root: str, frames: dict[str, DataFrame], label: str | None = None, onto: dict[str, list[str]] | None = None) -> str:
+def publish(root: str, frames: dict[str, DataFrame], label: str | None = None, onto: dict[str, list[str]] | None = None,
+            last_id: int | None = None) -> str:
     """Write every frame as ``<snapshot>/<name>.parquet`` under ``root``, then commit.
 
-    ``onto`` gives folders that a table has besides the new one. Snapshot names sort by
-    creation time. Returns the snapshot folder.
+    ``onto`` gives folders that a table has besides the new one. Tables that are not written stay
+    as ``onto`` or else the snapshot before has them. ``last_id`` is remembered as the highest id ever given, see
+    :func:`last_given_id`. Snapshot names sort by creation time. Returns the snapshot folder.
     """
     spark = next(iter(frames.values())).sparkSession
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -75,7 +79,11 @@ def publish(root: str, frames: dict[str, DataFrame], label: str | None = None, o
     folder = f"{root.rstrip('/')}/{snap}"
     for name, df in frames.items():
         df.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
-    paths = {name: [*(onto or {}).get(name, []), f"{folder}/{name}.parquet"] for name in frames}
+    paths = published_paths(spark, root) | (onto or {})
+    paths |= {name: [*(onto or {}).get(name, []), f"{folder}/{name}.parquet"] for name in frames}
+    known = [i for i in (last_id, last_given_id(spark, root)) if i is not None]
+    if known:
+        paths[LAST_ID] = max(known)
     touch(spark, f"{root.rstrip('/')}/{COMMITS}/{snap}", json.dumps(paths))
     return folder
 
@@ -86,9 +94,9 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     return f"{root.rstrip('/')}/{commits[-1]}" if commits else None
 
 
-def published_paths(spark: SparkSession, root: str) -> dict[str, list[str]]:
-    """The folders of each table in the newest committed snapshot; empty when there is none."""
-    commits = list_names(spark, f"{root.rstrip('/')}/{COMMITS}")
+def _marker(spark: SparkSession, root: str, commit: str | None = None) -> dict:
+    """What a commit marker says, by default the newest one; empty when there is none."""
+    commits = [commit] if commit else list_names(spark, f"{root.rstrip('/')}/{COMMITS}")
     if not commits:
         return {}
     fs, p = _fs(spark, f"{root.rstrip('/')}/{COMMITS}/{commits[-1]}")
@@ -106,3 +114,19 @@ def read_published(spark: SparkSession, root: str, name: str, schema=None) -> Da
         raise FileNotFoundError(f"no committed snapshot of {name} under {root}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(*paths[name])
+
+
+def published_paths(spark: SparkSession, root: str, commit: str | None = None) -> dict[str, list[str]]:
+    """The folders of each table in a committed snapshot, by default the newest; empty when there is none."""
+    return {name: paths for name, paths in _marker(spark, root, commit).items() if name != LAST_ID}
+
+
+def last_given_id(spark: SparkSession, root: str) -> int | None:
+    """The highest id that any snapshot under ``root`` is known to have had, so that ids of deleted rows are not given again."""
+    return _marker(spark, root).get(LAST_ID)
+
+
+def committed_times(spark: SparkSession, root: str) -> dict[str, datetime]:
+    """Every commit under ``root`` and when it was made, oldest first."""
+    names = list_names(spark, f"{root.rstrip('/')}/{COMMITS}")
+    return {n: datetime.strptime(n.split("-")[0], "%Y%m%dT%H%M%S%f").replace(tzinfo=timezone.utc) for n in names}

@@ -68,7 +68,20 @@ CATALOG_LINES = TableSpec(
     _struct(("file_name", S), ("line_no", L), ("line", S)),
 )
 
-SPECS = {s.name: s for s in (MOVIES, ACTORS, GENRES, ROLES, MY_MOVIES, COLLECTION_EDITS, CATALOG_LINES)}
+#: Stored rows of past snapshots of the catalog; columns that a row's table lacks are null.
+CATALOG_SNAPSHOTS = TableSpec(
+    "catalog_snapshots",
+    _struct(
+        ("table_name", S), ("committed_at", TS), ("movie_id", L), ("actor_id", L), ("name", S), ("year", L), ("rank", D),
+        ("first_name", S), ("last_name", S), ("gender", S), ("genre", S), ("role", S),
+    ),
+)
+FAN_MOVIES = TableSpec("fan_movies", MY_MOVIES.schema, key="my_id")
+
+SPECS = {
+    s.name: s
+    for s in (MOVIES, ACTORS, GENRES, ROLES, MY_MOVIES, COLLECTION_EDITS, CATALOG_LINES, CATALOG_SNAPSHOTS, FAN_MOVIES)
+}
 SCHEMAS = {name: spec.schema for name, spec in SPECS.items()}
 CATALOG_TABLES = ("movies", "actors", "genres", "roles")
 TABLE_NAMES = tuple(SPECS)
@@ -79,13 +92,20 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read one stored table with its declared schema.
+
+    ``folder`` holds the tables themselves, or the snapshots of a job that publishes them; of
+    these the newest is read, with all that was appended since.
+    """
+    return read_current(spark, folder, name, None)
 
 
 def current_paths(spark: SparkSession, folder: str, name: str, root: str | None) -> list[str]:
-    """Where a table lies now: in the newest snapshot under ``root``, or else among the tables in ``folder``."""
-    return (published_paths(spark, root).get(name) if root else None) or [table_path(folder, name)]
+    """Where a table lies now: in the newest snapshot under ``root`` or under ``folder``, or else in ``folder`` itself."""
+    for published in (root, folder):
+        if published and (paths := published_paths(spark, published).get(name)):
+            return paths
+    return [table_path(folder, name)]
 
 
 def read_current(spark: SparkSession, folder: str, name: str, root: str | None) -> DataFrame:

@@ -9,7 +9,7 @@ import re
 import pytest
 
 from helpers import assert_same_rows, data_dir, duck, duck_rows, spark_rows
-from reelcat.plans import audits, catalog, collection
+from reelcat.plans import acceptance, audits, catalog, collection
 
 PAIRS = [
     (catalog.avg_genres, catalog.GENRE_MEANS_SQL),
@@ -64,6 +64,10 @@ PAIRS = [
     (collection.collection_append, collection.APPENDED_ENTRIES_SQL),
     (collection.collection_bulk_delete, collection.COLLECTION_AFTER_DELETE_SQL),
     (collection.collection_bulk_update, collection.NORMALIZED_LOCATIONS_SQL),
+    (collection.collection_versions, collection.ENTRY_VERSIONS_SQL),
+    (collection.collection_dashboard, collection.DASHBOARD_SQL),
+    (catalog.actor_career_gaps, catalog.CAREER_GAPS_SQL),
+    (acceptance.sql_statements, acceptance.STATEMENT_RESULTS_SQL),
     (audits.foreign_key_audit, audits.ORPHAN_LINKS_SQL),
     (audits.column_profile, audits.COLUMN_PROFILE_SQL),
     (audits.duplicate_credit_audit, audits.REPEATED_CREDITS_SQL),

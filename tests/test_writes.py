@@ -5,6 +5,7 @@ import tempfile
 from collections import Counter
 
 from helpers import data_dir, duck, parse_delivered_file
+from pyspark.sql import functions as F
 from reelcat.operators import ingest
 from reelcat.plans import catalog, collection, delivery
 from reelcat.sources import delivery as delivered
@@ -125,9 +126,10 @@ def test_clustered_layout_keeps_rows(spark):
     got = Counter(tuple(r) for r in delivery.clustered_layout(spark, path, output=out).collect())
     want = Counter(duck(path).execute("SELECT actor_id, movie_id, role FROM roles").fetchall())
     assert got == want
-    by_movie = spark.read.parquet(f"{out}/roles_by_movie.parquet")
-    files = by_movie.selectExpr("input_file_name() AS f", "movie_id").groupBy("f").agg({"movie_id": "min"}).count()
-    assert files >= 1
+    for name, key in (("roles_by_movie", "movie_id"), ("roles_by_actor", "actor_id")):
+        files = spark.read.parquet(f"{out}/{name}.parquet").selectExpr("input_file_name() AS f", f"{key} AS k").groupBy("f")
+        ranges = sorted((r["lo"], r["hi"]) for r in files.agg(F.min("k").alias("lo"), F.max("k").alias("hi")).collect())
+        assert len(ranges) > 1 and all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:])), "each file holds a range of its own"
 
 
 def test_appends_build_on_each_other(spark):
@@ -150,14 +152,14 @@ def test_appended_movies_join_the_stored_ones(spark):
     new = {"movies": spark.createDataFrame([(9, "Nine", 2000, 5.0)], stored["movies"].schema), "actors": stored["actors"]}
     report = {r["table_name"]: r["appended"] for r in ingest.append(stored, new, out, paths).collect()}
     assert report == {"movies": True, "actors": False}
-    assert {r["movie_id"] for r in read_published(spark, f"{out}/movies", "movies").collect()} == {1, 2, 3, 9}
-    assert spark.read.parquet(f"{latest_snapshot(spark, f'{out}/movies')}/movies.parquet").count() == 1
+    assert {r["movie_id"] for r in read_published(spark, out, "movies").collect()} == {1, 2, 3, 9}
+    assert spark.read.parquet(f"{latest_snapshot(spark, out)}/movies.parquet").count() == 1
 
 
 def test_collection_rewrites_publish(spark):
     path = str(data_dir() / "odd")
     out = _out()
     after = collection.collection_apply_edits(spark, path, output=out)
-    again = collection.collection_apply_edits(spark, path, output=_out())
+    again = collection.collection_apply_edits(spark, path, output=out)
     assert sorted(map(tuple, after.collect())) == sorted(map(tuple, again.collect()))
     assert latest_snapshot(spark, out) is not None
