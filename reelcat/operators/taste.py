@@ -9,11 +9,13 @@ maps them to the owner's rating. Predictions are clipped to the rating scale.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcat.functions.columns import fold
@@ -130,16 +132,41 @@ def predict_unrated(my_movies: DataFrame, movies: DataFrame, genres: DataFrame,
     return predict(model, unrated).select("my_id", "predicted_rating")
 
 
-def recommend(my_movies: DataFrame, movies: DataFrame, genres: DataFrame, k: int = 20, reg: float = 0.3) -> DataFrame:
-    """The k catalog movies not in the collection with the highest predicted personal rating.
+def ranked(owned: DataFrame, movies: DataFrame, genres: DataFrame, k: int, reg: float = 1e-4) -> DataFrame:
+    """The ``k`` catalog movies most like those in ``owned(movie_id)`` that are not among them: ``place, movie_id, affinity``.
 
-    Every catalog movie is scored on the executors; the top k is a sorted limit
+    A logistic regression tells owned movies from the rest of the catalog by their genres, year and
+    public rating. Every movie is scored on the executors; the top k is a sorted limit
     (a top-k per task, then a merge of those).
     """
-    features = vectorized(movie_features(movies, genres))
-    model = fit(training_rows(my_movies, features), reg)
-    candidates = features.join(my_movies.select("movie_id"), "movie_id", "left_anti")
-    order = [F.col("predicted_rating").desc(), F.col("rank").desc_nulls_last(), F.col("movie_id")]
-    top = predict(model, candidates).select("movie_id", "rank", "predicted_rating").orderBy(*order).limit(k)
-    named = top.join(movies.select("movie_id", "name", "year"), "movie_id")
-    return named.select("movie_id", "name", "year", "rank", "predicted_rating").orderBy(*order)
+    features = vectorized(movie_features(movies, genres)).withColumn("rank_squared", F.col("rank_value") ** 2)
+    labelled = features.join(owned.select("movie_id").distinct().withColumn("label", F.lit(1.0)), "movie_id", "left").fillna(0.0, ["label"])
+    labelled = labelled.checkpoint()
+    if labelled.select("label").distinct().count() < 2:
+        scored = labelled.withColumn("affinity", F.lit(0.5))
+    else:
+        columns = VectorAssembler(inputCols=["rank_squared", *ALL_FEATURES], outputCol="features")
+        model = Pipeline(stages=[columns, LogisticRegression(regParam=reg)]).fit(labelled)
+        scored = model.transform(labelled).withColumn("affinity", vector_to_array("probability")[1])
+    order = [F.col("affinity").desc(), F.col("rank").desc_nulls_last(), F.col("movie_id")]
+    top = scored.where("label = 0").select("movie_id", "rank", "affinity").orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("place"), "movie_id", "affinity")
+
+
+def recommend(my_movies: DataFrame, movies: DataFrame, genres: DataFrame, k: int = 20) -> DataFrame:
+    """The k catalog movies most like those in the collection that it lacks, best first."""
+    named = ranked(my_movies, movies, genres, k).join(movies.select("movie_id", "name", "year", "rank"), "movie_id")
+    return named.select("movie_id", "name", "year", "rank", "affinity").orderBy("place")
+
+
+def hidden_hits(my_movies: DataFrame, movies: DataFrame, genres: DataFrame, held_out: F.Column, k: int = 100) -> DataFrame:
+    """Hide the owned catalog movies that ``held_out`` selects, and find them again among the first ``k`` ranked.
+
+    Returns ``place, movie_id, held_out, hits``, where ``hits`` counts the hidden movies so far. All
+    entries of a hidden movie are hidden, whatever they say of it.
+    """
+    hidden = my_movies.where(held_out).select("movie_id").distinct().join(movies.select("movie_id"), "movie_id", "left_semi")
+    places = ranked(my_movies.join(hidden, "movie_id", "left_anti"), movies, genres, k).select("place", "movie_id")
+    marked = places.join(hidden.withColumn("held_out", F.lit(True)), "movie_id", "left").fillna(False, ["held_out"])
+    # At most k rows, so one task orders them.
+    return marked.select("place", "movie_id", "held_out", F.count_if("held_out").over(Window.orderBy("place")).alias("hits"))

@@ -29,3 +29,18 @@ def personal_rating_predictor(spark: SparkSession, folder: str) -> DataFrame:
 def collection_recommender(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     my_movies, movies, genres = (read_table(spark, folder, n) for n in ("my_movies", "movies", "genres"))
     return taste.recommend(my_movies, movies, genres, k)
+
+
+def recommender_hit_rate(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """Hide every fifth movie of a collection from the recommender and report which of its first ``k`` places they take.
+
+    Prints how many were hidden and found, and how many a random order finds on average.
+    """
+    owned, movies, genres = (read_table(spark, folder, n) for n in ("fan_movies", "movies", "genres"))
+    chosen = F.col("movie_id") % 5 == 0
+    out = taste.hidden_hits(owned, movies, genres, chosen, k).checkpoint()
+    known = movies.join(owned.select("movie_id").distinct(), "movie_id", "left_semi")
+    hidden, others = known.agg(F.count_if(chosen), F.count_if(~chosen)).first()
+    ranked, hits = movies.count() - others, out.agg(F.max("hits")).first()[0] or 0
+    print(f"held-out movies: {hidden}, found: {hits}, by a random order: {out.count() * hidden / max(ranked, 1):.1f}")
+    return out

@@ -5,7 +5,7 @@ multi-line CSV reader reads a file in one task), split into its physical lines
 and judged with the same validation as the batch loader, so a file is either
 loaded completely or not at all. Valid files' records are appended to the
 credits table; invalid files are listed in a quarantine table with the line
-where their first bad record starts.
+where their first bad record starts, and the reason.
 
 Micro-batch ``n`` writes its rows to folders of its own and then a commit
 marker. A restart re-runs an unfinished batch over the same files, rewriting
@@ -46,7 +46,7 @@ def ingest_batch(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     classified = delivery.classify_lines(lines)
     validation = delivery.validate_files(lines, classified)
     credits = delivery.load_roles(lines, validation, classified)
-    quarantine = validation.where(~F.col("valid")).select("file_name", "first_bad_line")
+    quarantine = delivery.refused_files(lines, validation, classified)
     return credits.select(*CREDIT_COLUMNS), quarantine
 
 
@@ -90,8 +90,8 @@ def read_credits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Files refused by committed batches, with the first bad line."""
+    """Files refused by committed batches, each once, with the first bad line and the reason."""
     paths = _committed_paths(spark, root, "quarantine")
     if not paths:
-        return spark.createDataFrame([], "file_name string, first_bad_line long")
+        return spark.createDataFrame([], "file_name string, first_bad_line long, bad_line string, reason string")
     return spark.read.parquet(*paths)

@@ -15,10 +15,11 @@ own folder and then a commit marker; a restarted batch ``n`` rewrites the
 same folder from the same input.
 
 **Hourly counts.** Edits count when they arrived at most a day after they were
-made. Here the one watermark is on ``edited_at`` and trails the newest edit by
-a day; because edits arrive in arrival order, an edit that counts is never
-behind the watermark, so the counts are exact. A window is written once, when
-the watermark has passed it and it can no longer change, and then leaves the state.
+made. An hour of editing is closed once an edit has arrived a day after its
+end: edits come in order of arrival, so none that counts can follow. What an edit says
+of its own time closes nothing, so a wrong clock loses no other edit. Each batch adds its
+counts to those of the hours still open, writes the hours that it closes once, and
+passes on the others.
 """
 
 from __future__ import annotations
@@ -27,12 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcat.functions.columns import norm_op
-from reelcat.operators.collection import APPLYING_OPS, COLLECTION_COLUMNS, hour_of
+from reelcat.operators.collection import APPLYING_OPS, COLLECTION_COLUMNS, DAY_US, HOUR_US, hour_of
 from reelcat.sources.storage import COMMITS, list_names, touch
 from reelcat.sources.tables import SCHEMAS
 
 STATE_COLUMNS = ["my_id", "edited_at", "edit_id", "deleted", "movie_id", "location", "personal_rating", "notes"]
-#: Longer than the day that late edits have, as a watermark drops what is exactly as late as its delay.
+#: How far apart copies of an edit can arrive and still be recognised.
 DELAY = "25 hours"
 
 
@@ -42,8 +43,7 @@ def edit_stream(
     """The edit feed files under ``source`` as a stream.
 
     Without ``event_time`` every row comes through, however late and however often. With it,
-    the stream has a watermark on that column, which bounds windowed state downstream,
-    and re-deliveries are dropped.
+    the stream has a watermark on that column, and re-deliveries are dropped.
     """
     reader = spark.readStream.schema(SCHEMAS["collection_edits"])
     if files_per_batch:
@@ -157,17 +157,10 @@ FROM e WHERE epoch_us(received_at) - epoch_us(edited_at) <= 86400000000 GROUP BY
 
 
 def hourly_edit_counts(edits: DataFrame) -> DataFrame:
-    """Streaming counts per (UTC hour of editing, normalised op) of edits at most a day late.
-
-    ``edits`` must carry its watermark on ``edited_at`` (see :func:`edit_stream`).
-    """
-    on_time = edits.where(
-        F.unix_micros("received_at") - F.unix_micros("edited_at") <= F.lit(24 * 3600 * 1_000_000)
-    )
-    return (
-        on_time.groupBy(F.window("edited_at", "1 hour").alias("w"), norm_op("op").alias("op"))
-        .agg(F.count(F.lit(1)).alias("edits"))
-        .select(hour_of("w.start").alias("window_start"), "op", "edits")
+    """Per UTC hour of editing and normalised op, the edits at most a day late, and when the last edit of all arrived."""
+    on_time = F.unix_micros("received_at") - F.unix_micros("edited_at") <= F.lit(DAY_US)
+    return edits.groupBy(hour_of("edited_at").alias("window_start"), norm_op("op").alias("op")).agg(
+        F.count_if(on_time).alias("edits"), F.max("received_at").alias("latest")
     )
 
 
@@ -179,15 +172,26 @@ def count_edit_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ):
-    """Start the hourly edit counts over the files under ``source``; closed windows go under ``root``."""
+    """Start the hourly edit counts over the files under ``source``; closed hours go under ``root``."""
+    columns = ["window_start", "op", "edits"]
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         name = _batch_name(batch_id)
-        batch.write.mode("overwrite").parquet(f"{root}/windows/{name}")
+        # The batch is read once: its counts are few, and say all that is needed of it.
+        counts = hourly_edit_counts(batch).checkpoint()
+        latest = F.lit(counts.agg(F.max(F.unix_micros("latest"))).first()[0]).cast("bigint")
+        counts = counts.select(*columns)
+        earlier = [n for n in _committed(spark, root) if n < name]
+        if earlier:
+            counts = counts.unionByName(spark.read.schema(counts.schema).parquet(f"{root}/open/{earlier[-1]}"))
+        counts = counts.groupBy("window_start", "op").agg(F.sum("edits").alias("edits")).where("edits > 0")
+        closed = F.coalesce(F.unix_micros("window_start") + HOUR_US + DAY_US <= latest, F.lit(False))
+        counts.where(closed).write.mode("overwrite").parquet(f"{root}/windows/{name}")
+        counts.where(~closed).write.mode("overwrite").parquet(f"{root}/open/{name}")
         touch(spark, f"{root}/{COMMITS}/{name}")
 
     writer = (
-        hourly_edit_counts(edit_stream(spark, source, files_per_batch, event_time="edited_at"))
+        edit_stream(spark, source, files_per_batch, event_time="received_at")
         .writeStream.outputMode("append")
         .foreachBatch(emit)
         .option("checkpointLocation", checkpoint)

@@ -131,5 +131,5 @@ def test_recommender_skips_owned(spark):
     got = learning.collection_recommender(spark, path).collect()
     assert len(got) == 20
     assert not owned & {r["movie_id"] for r in got}
-    scores = [r["predicted_rating"] for r in got]
+    scores = [r["affinity"] for r in got]
     assert scores == sorted(scores, reverse=True)
