@@ -152,4 +152,5 @@ def mixed(docs: DataFrame, weights: DataFrame | None = None, share: float = 1.5,
     taken = mix(sizes, weights if weights is not None else repeating_weights(sizes), share, most, seed).where("copies > 0")
     same = F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")) & F.col("d.source").eqNullSafe(F.col("m.source"))
     rows = docs.alias("d").join(taken.select("doc_id", "source", "copies").alias("m"), same)
-    return rows.select("d.*", F.explode(F.sequence(F.lit(1), F.col("m.copies"))).alias("_copy")).select(*(f"`{c}`" for c in docs.columns))
+    number = max(docs.columns, key=len) + "_copy"  # a name that no column of docs can have
+    return rows.select("d.*", F.explode(F.sequence(F.lit(1), F.col("m.copies"))).alias(number)).select(*(f"`{c}`" for c in docs.columns))

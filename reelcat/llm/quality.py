@@ -152,7 +152,7 @@ def train(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] = ("n_ch
     Only features of the sample reach the driver, a few kilobytes a document.
     """
     chosen = labels.where("label is not null and doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample)
-    rows = docs.join(F.broadcast(chosen.select("doc_id", "label")), "doc_id").select(F.col("label").cast("int"), "text", *metadata)
+    rows = docs.select("doc_id", "text", *metadata).join(F.broadcast(chosen.select("doc_id", "label")), "doc_id").select(F.col("label").cast("int"), "text", *metadata)
     found = rows.mapInArrow(_extract, "label int, ids array<int>, x array<float>").toArrow().combine_chunks()
     n_features = (1 << WORD_BITS) + (len(STATISTICS) + len(metadata)) * BINS
     if not len(found):
