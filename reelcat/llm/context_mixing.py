@@ -34,6 +34,9 @@ STEP = 256
 RATE = 0.002
 #: Bytes of text that a segment holds, unless one text is longer; this bounds a task's memory.
 SEGMENT_BYTES = 12 << 20
+#: Bytes of text that one shard holds, from which weights are learned in one go. Shards grow beyond MOST_SHARDS of them.
+SHARD_BYTES = 4 << 20
+MOST_SHARDS = 10_000
 #: Rows of a segment that Spark gets together.
 ROWS_AT_ONCE = 1 << 16
 
@@ -180,7 +183,9 @@ class Mixer:
 def learn(texts: DataFrame) -> Mixer:
     """Learn from the first column of ``texts``: first all counts, then the weights.
 
-    Each task goes over its texts online; the weights are averaged by the number of bytes read.
+    Texts are put into shards by a hash of their row, and each shard is read online in the order of
+    these hashes; the weights are averaged by the number of bytes read. So what is learned does not
+    depend on how the rows were partitioned.
     """
     spark = texts.sparkSession
     # Single precision keeps the ratio of any two counts.
@@ -197,7 +202,10 @@ def learn(texts: DataFrame) -> Mixer:
         yield pa.RecordBatch.from_arrays([pa.array([float(n)]), pa.array([mixer.weights.ravel().astype(float).tolist()])], ["n", "weights"])
 
     place = F.posexplode("weights").alias("place", "weight")
-    parts = texts.mapInArrow(run, "n double, weights array<double>").where("n > 0").select("n", place)
+    n_bytes = texts.agg(F.sum(F.octet_length(texts.columns[0]).cast("long"))).first()[0] or 0
+    row = F.xxhash64(*texts.columns)
+    shards = texts.repartition(min(n_bytes // SHARD_BYTES + 1, MOST_SHARDS), row).sortWithinPartitions(row)
+    parts = shards.mapInArrow(run, "n double, weights array<double>").where("n > 0").select("n", place)
     means = parts.groupBy("place").agg((F.sum(F.col("n") * F.col("weight")) / F.sum("n")).alias("weight")).collect()
     weights = start.weights.ravel().copy()
     for place, weight in means:
@@ -275,7 +283,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    mixer = spark.sparkContext.broadcast(learn(rows.where("not held_out").select("text")))
+    mixer = spark.sparkContext.broadcast(learn(rows.where("not held_out").select("text", "doc_id")))
     segments = written(rows.mapInArrow(_split(mixer), SEGMENTS), "segments")
     found = segments.where("docs is null")
     vocabulary = written(found.groupBy("key").agg(F.sum("n").alias("n")), "vocabulary")

@@ -34,6 +34,7 @@ def deduplicate(docs: DataFrame, index: str) -> DataFrame:
     Returns ``doc_id, keep_id, group_size, kept, text_sha256`` for every row; ``group_size`` counts
     this batch. A batch that is given again, as after a failure, gets the same answers. Rows that
     share doc_id and text stay or go together. Rows without a doc_id stay only where no equal text has one.
+    Where batches that ran at once both entered a text, the document with the largest doc_id counts from then on.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long"), F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)).alias("digest"))
@@ -42,7 +43,8 @@ def deduplicate(docs: DataFrame, index: str) -> DataFrame:
     buckets = int(spark.sql(f"DESCRIBE EXTENDED {index}").where("col_name = 'Num Buckets'").first()["data_type"])
     new = groups.select("digest", "keep_id").hint("merge").join(spark.table(index), "digest", "left_anti")
     new.repartition(buckets, "digest").write.insertInto(index)
-    answers = groups.select("digest", "group_size").join(spark.table(index), "digest")
+    entries = spark.table(index).groupBy("digest").agg(F.max("keep_id").alias("keep_id"))
+    answers = groups.select("digest", "group_size").join(entries, "digest")
     return rows.join(answers, "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")
     )

@@ -64,7 +64,8 @@ def scan_versions(versions: DataFrame, ledger: str | None = None, rules: tuple[R
     """Findings of every row of ``versions(path, text)``: ``path, blob, findings``.
 
     ``ledger`` is the folder of the ledger, a new one by default. Null texts count as empty. Rows with the
-    same path or text each get their findings; texts without any get an empty list.
+    same path or text each get their findings; texts without any get an empty list. Scans that run at once
+    may both enter the same text into the ledger; it is read as one entry.
     """
     spark = versions.sparkSession
     ledger = ledger or new_folder(spark, "secret_ledger")
@@ -83,7 +84,7 @@ def scan_versions(versions: DataFrame, ledger: str | None = None, rules: tuple[R
     entries.write.mode("append").parquet(ledger)
     known = spark.read.schema(LEDGER).parquet(ledger).where((F.col("rules") == version) & F.col("findings").isNotNull())
     nothing = F.array().cast("array<struct<start: long, rank: int, stop: long, kind: string>>")
-    return paths.join(known.select("blob", "findings"), "blob", "left").select("path", "blob", F.coalesce("findings", nothing).alias("findings"))
+    return paths.join(known.select("blob", "findings").dropDuplicates(["blob"]), "blob", "left").select("path", "blob", F.coalesce("findings", nothing).alias("findings"))
 
 
 def listed(findings: Column) -> Column:

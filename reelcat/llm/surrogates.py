@@ -303,6 +303,8 @@ def replaced(docs: DataFrame, key: str, given_names: DataFrame | None = None) ->
     A person is found by a title or a given name before the family name. ``given_names(name, gender)``, gender
     f, m or empty, takes the place of the built-in given names; it must fit in memory.
     """
+    if not key:
+        raise ValueError("surrogates need a secret key")
     given = _GIVEN_GENDER if given_names is None else {r["name"]: r["gender"] or "" for r in given_names.where("name != ''").select("name", "gender").collect()}
     names = _name_pattern(given or ["\0"])
     docs = docs.drop("replaced")

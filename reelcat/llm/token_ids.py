@@ -7,6 +7,7 @@ that order, the last being the number of tokens.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
@@ -57,11 +58,33 @@ def _letters_from_marks(data: np.ndarray) -> np.ndarray:
     return meet[~mixed[word[meet]]]
 
 
+#: How a tokenizer prepares texts whose words can be encoded one by one: in lower case, without white space,
+#: letters and punctuation apart, as bytes.
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_CUTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def _word_by_word(definition: dict) -> bool:
+    prepare, cut = definition.get("normalizer") or {}, definition.get("pre_tokenizer") or {}
+    steps = cut.get("pretokenizers") or []
+    return (
+        prepare.get("normalizers") == _NORMALIZERS
+        and [s["type"] for s in steps] == ["Split", "ByteLevel"]
+        and steps[0] == {"type": "Split", "pattern": {"Regex": _CUTS}, "behavior": "Removed", "invert": True}
+        and not (steps[1]["add_prefix_space"] or steps[1]["use_regex"])
+    )
+
+
 class TextEncoder:
     """Token ids of many texts at once, each distinct word encoded once.
 
-    For tokenizers that drop white space, never look across it and keep letters and punctuation
-    apart. Special tokens may stand anywhere, so that texts with something like one are encoded whole.
+    That holds for tokenizers that drop white space, never look across it and keep letters and punctuation
+    apart; with any other, texts are encoded whole. Special tokens may stand anywhere, so that texts with
+    something like one are encoded whole, too.
     """
 
     #: Pieces that the model can take as they are: letters whose lower case is known, or ASCII punctuation.
@@ -71,6 +94,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end_id, self.pieces = Tokenizer.from_str(definition), end_id, {}
+        self.word_by_word = _word_by_word(json.loads(definition))
 
     def whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
@@ -92,6 +116,10 @@ class TextEncoder:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by the end id, and where each text's begin (one more entry than texts)."""
+        if not self.word_by_word:
+            texts = [[*ids, self.end_id] for ids in self.whole([t or "" for t in column.to_pylist()])]
+            first = np.cumsum([0, *map(len, texts)])
+            return np.fromiter(chain.from_iterable(texts), np.uint32, int(first[-1])), first
         groups = list(words(column, cuts=_letters_from_marks))
         if not groups:
             return np.empty(0, np.uint32), np.zeros(1, np.int64)
