@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcat.operators.collection import APPLYING_OPS, COLLECTION_COLUMNS, DAY_US, unique_edits
+from reelcat.operators.collection import APPLYING_OPS, COLLECTION_COLUMNS, DAY_US, SETTING_OPS, unique_edits
 from reelcat.sources.tables import CATALOG_TABLES
 
 
+def _day(instant: str) -> Column:
+    """Days since the epoch, in UTC."""
+    return F.floor(F.unix_micros(instant) / DAY_US)
+
+
 def refresh_history(snapshots: DataFrame) -> DataFrame:
     """Per committed snapshot and catalog table: its rows, and those added and removed since the one before.
 
@@ -62,7 +67,7 @@ def versions(my_movies: DataFrame, edits: DataFrame) -> DataFrame:
     fields = COLLECTION_COLUMNS[1:]
     counting = unique_edits(edits).where(F.col("op").isin(*APPLYING_OPS) & F.col("my_id").isNotNull())
     last = counting.groupBy("my_id", "edited_at").agg(F.max(F.struct("edit_id", "op", *fields)).alias("e"))
-    last = last.select("my_id", "edited_at", F.floor(F.unix_micros("edited_at") / DAY_US).alias("day"), "e.op", *(f"e.{c}" for c in fields))
+    last = last.select("my_id", "edited_at", _day("edited_at").alias("day"), "e.op", *(f"e.{c}" for c in fields))
     days = last.groupBy("my_id", "day").agg(F.min("edited_at").alias("first"))
     later = days.select("my_id", "day", F.lead("first").over(Window.partitionBy("my_id").orderBy("day")).alias("later"))
     same_day = F.lead("edited_at").over(Window.partitionBy("my_id", "day").orderBy("edited_at"))
@@ -71,3 +76,28 @@ def versions(my_movies: DataFrame, edits: DataFrame) -> DataFrame:
     first = days.groupBy("my_id").agg(F.min("first").alias("valid_to"))
     stored = my_movies.select(*COLLECTION_COLUMNS).join(first, "my_id", "left")
     return stored.select("my_id", F.lit(None).cast("timestamp").alias("valid_from"), "valid_to", *fields).unionByName(edited)
+
+
+def ratings_when_given(edits: DataFrame, snapshots: DataFrame, movies: DataFrame) -> DataFrame:
+    """Every personal rating beside the public one of the snapshot that was current when it was given, and today's.
+
+    Each snapshot is current until the next one. It is listed under every day of that time, so that a
+    rating meets only the snapshots of its own day.
+    """
+    given = unique_edits(edits).where(F.col("op").isin(*SETTING_OPS) & F.col("personal_rating").isNotNull())
+    given = given.select("edit_id", "movie_id", "personal_rating", "edited_at", _day("edited_at").alias("day"))
+    last_day = given.agg(F.max("day")).first()[0]
+    committed = snapshots.where("committed_at is not null")
+    # One row per snapshot, so this window is short however large they are.
+    commits = committed.select("committed_at").distinct().withColumn("next", F.lead("committed_at").over(Window.orderBy("committed_at")))
+    first = _day("committed_at")
+    until = F.greatest(first, F.coalesce(_day("next"), F.lit(last_day).cast("bigint")))
+    current = commits.select("committed_at", "next", F.explode(F.sequence(first, until)).alias("day"))
+    then = (F.col("g.day") == F.col("c.day")) & (F.col("edited_at") >= F.col("committed_at")) & (F.col("next").isNull() | (F.col("edited_at") < F.col("next")))
+    given = given.alias("g").join(current.alias("c"), then, "left").drop("day", "next")
+    old = committed.where("table_name = 'movies'").groupBy("committed_at", "movie_id").agg(F.max("rank").alias("rank_then"))
+    now = movies.select("movie_id", F.col("rank").alias("rank_now"))
+    return given.join(old, ["committed_at", "movie_id"], "left").join(now, "movie_id", "left").select(
+        "edit_id", "movie_id", "personal_rating", "committed_at", "rank_then", "rank_now",
+        (F.col("personal_rating") - F.col("rank_then")).alias("delta_then"), (F.col("personal_rating") - F.col("rank_now")).alias("delta_now"),
+    )

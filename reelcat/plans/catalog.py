@@ -13,11 +13,13 @@ integer tenths, so the half-way cases round exactly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelcat.operators import catalog as cat
-from reelcat.operators import centrality, costars, sketches
-from reelcat.sources.storage import fresh_folder, write_parquet
-from reelcat.sources.tables import read_table
+from reelcat.operators import centrality, costars, matching, search, sketches
+from reelcat.operators.ingest import clustered
+from reelcat.sources.storage import fresh_folder, publish, write_parquet
+from reelcat.sources.tables import current_paths, read_current, read_table
 
 
 def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -513,3 +515,77 @@ def actor_career_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The longest run of years that each actor was without a release."""
     roles, movies = _t(spark, folder, "roles", "movies")
     return cat.career_gaps(roles, movies)
+
+
+SIMILAR_MOVIES_SQL = """
+WITH c AS (SELECT DISTINCT movie_id, actor_id FROM roles
+           WHERE actor_id IN (SELECT actor_id FROM actors) AND movie_id IN (SELECT movie_id FROM movies)),
+w AS (SELECT movie_id, actor_id, 1::DOUBLE / count(*) OVER (PARTITION BY actor_id) AS w FROM c),
+t AS (SELECT movie_id, sum(w) AS t FROM w GROUP BY 1),
+i AS (SELECT a.movie_id, b.movie_id AS similar_id, sum(a.w) AS i FROM w a JOIN w b USING (actor_id) WHERE a.movie_id <> b.movie_id GROUP BY 1, 2),
+l AS (SELECT i.movie_id, similar_id, round(i / (x.t + y.t - i), 9) AS likeness
+      FROM i JOIN t x ON x.movie_id = i.movie_id JOIN t y ON y.movie_id = similar_id),
+p AS (SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY likeness DESC, similar_id) AS place, similar_id, likeness
+      FROM l WHERE likeness >= 0.1)
+SELECT * FROM p WHERE place <= 10
+"""
+
+
+def similar_movies(spark: SparkSession, folder: str, k: int = 10, least: float = 0.1) -> DataFrame:
+    """More like this: for each movie, the others whose cast is most alike."""
+    return matching.similar_movies(*_t(spark, folder, "roles", "actors", "movies"), k, least)
+
+
+SAME_MOVIES_SQL = """
+WITH RECURSIVE m AS (SELECT movie_id, year, lower(regexp_replace(name, '^[\\s\\x0b\\x{85}\\pZ]+|[\\s\\x0b\\x{85}\\pZ]+$', '', 'g')) AS title FROM movies WHERE year > 0),
+c AS (SELECT DISTINCT movie_id, actor_id FROM roles JOIN actors USING (actor_id)),
+n AS (SELECT movie_id, count(*) AS n FROM c GROUP BY 1),
+p AS (SELECT x.movie_id AS a, y.movie_id AS b FROM m x JOIN m y ON x.title = y.title AND x.year = y.year AND x.movie_id <> y.movie_id AND x.title <> ''
+      JOIN c s ON s.movie_id = x.movie_id JOIN c t ON t.movie_id = y.movie_id AND t.actor_id = s.actor_id
+      JOIN n v ON v.movie_id = x.movie_id JOIN n w ON w.movie_id = y.movie_id
+      GROUP BY 1, 2, v.n, w.n HAVING 2 * count(*) >= least(v.n, w.n)),
+r AS (SELECT a, b FROM p UNION SELECT r.a, p.b FROM r JOIN p ON p.a = r.b),
+k AS (SELECT a AS movie_id, min(b) AS kept_id FROM r GROUP BY 1 HAVING min(b) < a)
+SELECT movie_id, kept_id, (SELECT count(*) FROM genres g WHERE g.movie_id = k.movie_id) AS genre_rows,
+       (SELECT count(*) FROM roles o WHERE o.movie_id = k.movie_id) AS role_rows,
+       (SELECT count(*) FROM my_movies y WHERE y.movie_id = k.movie_id) AS owned_rows
+FROM k
+"""
+
+
+def duplicate_movie_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish the catalog and the collection with one id for each movie; return the ids merged away.
+
+    The lowest id of a movie stays, with its row. Genres, credits and owned entries of the others now refer to
+    it; none is dropped. ``genre_rows``, ``role_rows`` and ``owned_rows`` count them.
+    """
+    root = output or fresh_folder(spark, "merged_movies")
+    tables = {n: read_current(spark, folder, n, root) for n in ("movies", "actors", "genres", "roles", "my_movies")}
+    merged = matching.same_movies(tables["movies"], tables["roles"], tables["actors"]).checkpoint()
+    told = merged
+    for name, column in (("genres", "genre_rows"), ("roles", "role_rows"), ("my_movies", "owned_rows")):
+        told = told.join(tables[name].groupBy("movie_id").agg(F.count(F.lit(1)).alias(column)), "movie_id", "left")
+    told = told.fillna(0).checkpoint()
+    frames = {n: matching.with_kept_ids(tables[n], merged) for n in ("genres", "roles", "my_movies")}
+    frames["movies"] = tables["movies"].join(merged, "movie_id", "left_anti")
+    publish(root, frames, "merge", onto={"actors": current_paths(spark, folder, "actors", root)})
+    return told
+
+
+WORD_INDEX_SQL = """
+WITH t AS (SELECT movie_id, name AS text, 1 AS place FROM movies
+           UNION ALL SELECT movie_id, concat_ws(' ', first_name, last_name), 2 FROM roles JOIN actors USING (actor_id)
+           UNION ALL SELECT movie_id, role, 3 FROM roles),
+w AS (SELECT movie_id, place, lower(unnest(regexp_extract_all(text, '[\\pL\\pM\\pN]+'))) AS word FROM t)
+SELECT word, movie_id, bool_or(place = 1) AS in_title, bool_or(place = 2) AS in_cast, bool_or(place = 3) AS in_roles
+FROM w WHERE movie_id IN (SELECT movie_id FROM movies) GROUP BY 1, 2
+"""
+
+
+def catalog_search_index(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the word index of titles, cast and roles, and return it.
+
+    It is ordered by word, so that Parquet's statistics let a search for one read few row groups.
+    """
+    index = search.word_index(*_t(spark, folder, "movies", "roles", "actors"))
+    return write_parquet(clustered(index, ["word", "movie_id"]), f"{output or fresh_folder(spark, 'search_index')}/words.parquet")

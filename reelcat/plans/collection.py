@@ -13,14 +13,16 @@ lower-cased, as the jobs read them.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from reelcat.operators import collection as col
-from reelcat.operators import history
-from reelcat.sources.storage import fresh_folder, last_given_id, publish, write_parquet
+from reelcat.operators import history, intake
+from reelcat.sources.storage import committed_times, fresh_folder, last_given_id, publish, write_parquet
 from reelcat.sources.tables import SCHEMAS, current_paths, read_current, read_table
 
 
@@ -314,3 +316,60 @@ def collection_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Entries and ratings by genre, decade and location, with every subtotal."""
     my_movies, movies, genres = _t(spark, folder, "my_movies", "movies", "genres")
     return col.dashboard(my_movies, movies, genres)
+
+
+RATINGS_WHEN_GIVEN_SQL = """
+WITH e AS (SELECT DISTINCT ON (edit_id) * FROM collection_edits
+           WHERE lower(regexp_replace(op, '^[\\s\\x0b\\x{85}\\pZ]+|[\\s\\x0b\\x{85}\\pZ]+$', '', 'g')) IN ('insert', 'update', 'upsert')
+             AND personal_rating IS NOT NULL),
+c AS (SELECT DISTINCT committed_at FROM catalog_snapshots WHERE committed_at IS NOT NULL),
+o AS (SELECT committed_at, movie_id, max(rank) AS rank FROM catalog_snapshots WHERE table_name = 'movies' GROUP BY 1, 2)
+SELECT edit_id, e.movie_id, personal_rating, c.committed_at, o.rank AS rank_then, m.rank AS rank_now,
+       personal_rating - o.rank AS delta_then, personal_rating - m.rank AS delta_now
+FROM e ASOF LEFT JOIN c ON e.edited_at >= c.committed_at
+LEFT JOIN o ON o.committed_at = c.committed_at AND o.movie_id = e.movie_id LEFT JOIN movies m ON m.movie_id = e.movie_id
+"""
+
+
+def ratings_when_given(spark: SparkSession, folder: str) -> DataFrame:
+    """Every personal rating beside the public one at that time, and today's."""
+    return history.ratings_when_given(*_t(spark, folder, "collection_edits", "catalog_snapshots", "movies"))
+
+
+ENTRIES_WITH_OWN_IDS_SQL = """
+WITH e AS (SELECT DISTINCT ON (edit_id) *, lower(regexp_replace(op, '^[\\s\\x0b\\x{85}\\pZ]+|[\\s\\x0b\\x{85}\\pZ]+$', '', 'g')) AS o FROM collection_edits),
+a AS (SELECT *, lag(o) OVER (PARTITION BY my_id ORDER BY edited_at, edit_id) AS before FROM e WHERE o IN ('insert', 'update', 'upsert', 'delete')),
+s AS (SELECT *, o <> 'delete' AND coalesce(before, CASE WHEN my_id IN (SELECT my_id FROM my_movies) THEN 'stored' ELSE 'delete' END) = 'delete' AS creates FROM a),
+n AS (SELECT *, CASE WHEN creates THEN (SELECT coalesce(max(my_id), 0) FROM my_movies) + count(*) FILTER (WHERE creates) OVER (ORDER BY edited_at, edit_id) END AS new_id FROM s),
+i AS (SELECT my_id AS feed_id, max(new_id) AS new_id FROM n GROUP BY 1),
+l AS (SELECT DISTINCT ON (my_id) * FROM a ORDER BY my_id, edited_at DESC, edit_id DESC)
+SELECT coalesce(new_id, feed_id) AS my_id, feed_id, movie_id, location, personal_rating, notes FROM l JOIN i ON i.feed_id = l.my_id WHERE o <> 'delete'
+UNION ALL
+SELECT my_id, my_id, movie_id, location, personal_rating, notes FROM my_movies WHERE my_id NOT IN (SELECT my_id FROM l)
+"""
+
+
+def collection_monthly_intake(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Take the edit feed into the collection month by month, each month published under ``output``.
+
+    Entries keep ids of their own; ``feed_id`` is the feed's. A run that starts again goes on after the last month that
+    was published, and gives no id twice.
+    """
+    root = output or fresh_folder(spark, "monthly_intake")
+    edits = read_table(spark, folder, "collection_edits")
+    schema = StructType([*SCHEMAS["my_movies"].fields, StructField("feed_id", LongType())])
+    month = F.trunc(intake.day(), "month")
+    done = max((m[1] for m in (re.search(r"-intake(\d{6})-", c) for c in committed_times(spark, root)) if m), default="")
+    months = [m for (m,) in edits.where("edited_at is not null").select(month).distinct().collect()]
+
+    def stored() -> DataFrame:
+        entries = spark.read.schema(schema).parquet(*current_paths(spark, folder, "my_movies", root))
+        return entries.withColumn("feed_id", F.coalesce("feed_id", "my_id")).select(*intake.ENTRY_COLUMNS)
+
+    last_id = last_given_id(spark, root)
+    if last_id is None:
+        last_id = stored().agg(F.max("my_id")).first()[0] or 0
+    for m in sorted(m for m in months if f"{m:%Y%m}" > done):
+        entries, last_id = intake.take_in(stored(), edits.where(month == F.lit(m)), last_id)
+        publish(root, {"my_movies": entries}, f"intake{m:%Y%m}", last_id=last_id)
+    return stored()

@@ -10,7 +10,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("movies", "actors", "genres", "roles", "my_movies", "collection_edits", "catalog_lines")
+TABLES = ("movies", "actors", "genres", "roles", "my_movies", "collection_edits", "catalog_lines", "catalog_snapshots")
 
 
 def data_dir() -> Path:

@@ -67,6 +67,11 @@ PAIRS = [
     (collection.collection_versions, collection.ENTRY_VERSIONS_SQL),
     (collection.collection_dashboard, collection.DASHBOARD_SQL),
     (catalog.actor_career_gaps, catalog.CAREER_GAPS_SQL),
+    (catalog.similar_movies, catalog.SIMILAR_MOVIES_SQL),
+    (catalog.duplicate_movie_merge, catalog.SAME_MOVIES_SQL),
+    (catalog.catalog_search_index, catalog.WORD_INDEX_SQL),
+    (collection.ratings_when_given, collection.RATINGS_WHEN_GIVEN_SQL),
+    (collection.collection_monthly_intake, collection.ENTRIES_WITH_OWN_IDS_SQL),
     (acceptance.sql_statements, acceptance.STATEMENT_RESULTS_SQL),
     (audits.foreign_key_audit, audits.ORPHAN_LINKS_SQL),
     (audits.column_profile, audits.COLUMN_PROFILE_SQL),
