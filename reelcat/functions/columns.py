@@ -57,12 +57,16 @@ def _hex_float(c: Column) -> Column:
     # Any exponent this long gives infinity or zero.
     exp = F.coalesce(exp.try_cast("int"), F.when(exp.startswith("-"), -1_000_000).otherwise(1_000_000)).cast("bigint")
     digits = F.regexp_replace(F.concat(whole, frac), r"^0+", "")
-    # 15 significant hex digits are more than a double holds; the cast rounds them.
-    kept = F.substring(digits, 1, 15)
-    dropped = F.greatest(F.length(digits) - 15, F.lit(0))
+    # 15 significant hex digits are more than a double holds; the cast rounds them. Of further digits it
+    # only matters whether any is not 0, which a 16th digit records.
+    more = F.when(F.length(digits) > 15, F.when(F.substring(digits, 16, 1_000_000_000).rlike("[^0]"), "1").otherwise("0")).otherwise("")
+    kept = F.concat(F.substring(digits, 1, 15), more)
+    dropped = F.greatest(F.length(digits) - 16, F.lit(0))
     mant = F.coalesce(F.conv(F.when(kept == "", "0").otherwise(kept), 16, 10).try_cast("double"), F.lit(0.0))
     scale = exp - 4 * F.length(frac) + 4 * dropped
-    val = F.when(mant == 0.0, F.lit(0.0)).otherwise(mant * F.pow(F.lit(2.0), scale.cast("double")))
+    # Two factors, as one alone can be too small for a double where the product is not.
+    half = F.floor(scale / 2)
+    val = F.when(mant == 0.0, F.lit(0.0)).otherwise(mant * F.pow(F.lit(2.0), half.cast("double")) * F.pow(F.lit(2.0), (scale - half).cast("double")))
     return F.when(sign == "-", -val).otherwise(val)
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcat.operators.common import pairs_within, running_totals, top_k_per_group
+from reelcat.operators.common import ordered_index, pairs_within, running_totals, top_k_per_group
 from reelcat.functions.columns import (
     all_exact,
     exact_mean,
@@ -114,17 +114,17 @@ def costar_pairs_by_id(roles: DataFrame) -> DataFrame:
 
 
 def genre_means(genres: DataFrame, movies: DataFrame) -> DataFrame:
-    """``(genre, mean)``: exact mean rating per non-null genre over joined rows.
+    """``(genre, mean, about)``: mean rating per non-null genre over joined rows, exact and as a double.
 
-    A genre with an infinite rating has no exact mean and is left out: no rating is above it.
+    A genre with an infinite or huge rating has no exact mean.
     """
     return (
         _genre_rating_rows(genres, movies)
         .where(F.col("genre").isNotNull())
         .groupBy("genre")
-        .agg(rating_sum("rank").alias("s"), F.count("rank").alias("n"), all_exact("rank").alias("exact"))
-        .where((F.col("n") > 0) & F.col("exact"))
-        .select("genre", exact_mean(F.col("s"), F.col("n")).alias("mean"))
+        .agg(rating_sum("rank").alias("s"), F.count("rank").alias("n"), all_exact("rank").alias("exact"), F.avg("rank").alias("about"))
+        .where(F.col("n") > 0)
+        .select("genre", F.when(F.col("exact"), exact_mean(F.col("s"), F.col("n"))).alias("mean"), "about")
     )
 
 
@@ -134,17 +134,19 @@ def above_genre_average(genres: DataFrame, movies: DataFrame, k: int = 30) -> Da
     The genre means are one row per genre label, aggregated before the join;
     comparison and ordering use the exact mean, only the output is rounded. Within
     a genre the order by margin is the order by rating, so only the first k rows of
-    each genre meet the means.
+    each genre meet the means. Ratings too large for an exact mean are compared as doubles.
     """
     rows = genres.where(F.col("genre").isNotNull()).select("movie_id", "genre")
     rows = rows.join(movies.select("movie_id", "name", "rank"), "movie_id")
-    best = [rating_dec("rank").desc_nulls_last(), F.col("movie_id")]
+    huge = F.when(rating_dec("rank").isNull() & (F.col("rank") > 0), F.col("rank"))
+    best = [huge.desc_nulls_last(), rating_dec("rank").desc_nulls_last(), F.col("movie_id")]
     rows = top_k_per_group(rows, ["genre"], best, k, F.col("movie_id"))
-    means = genre_means(genres, movies)
     margin = rating_dec("rank") - F.col("mean")
-    cand = rows.join(means, "genre").where(rating_dec("rank") > F.col("mean")).withColumn("margin", margin)
-    top = cand.orderBy(F.col("margin").desc(), "movie_id", "genre").limit(k)
-    return top.select("name", "genre", "rank", round2(F.col("mean")).alias("genre_avg"))
+    cand = rows.join(genre_means(genres, movies), "genre").withColumn("margin", margin)
+    cand = cand.where(F.coalesce(F.col("margin") > 0, F.col("rank") > F.col("about")))
+    about = F.coalesce(F.col("margin").cast("double"), F.col("rank") - F.col("about"))
+    top = cand.orderBy(about.desc(), F.col("margin").desc_nulls_first(), "movie_id", "genre").limit(k)
+    return top.select("name", "genre", "rank", F.coalesce(round2(F.col("mean")), F.round("about", 2)).alias("genre_avg"))
 
 
 def top_actors_by_genre(
@@ -572,20 +574,24 @@ def movie_rank_listing(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id", "name", "rank").orderBy(F.col("rank").desc_nulls_last(), "movie_id")
 
 
+#: Pages that end within so many movies are found among these first ones alone.
+FIRST_MOVIES = 10_000
+
+
 def movie_listing_page(movies: DataFrame, page: int = 3, page_size: int = 50) -> DataFrame:
     """One page of :func:`movie_rank_listing`, with 1-based positions.
 
-    ``offset`` plus ``limit`` over the global sort plans as a top-k of
-    ``page * page_size`` rows, so no full sort is materialised.
+    The first pages are cut from a top-k, so that not all movies are sorted. For deeper ones that would
+    gather all movies before the page in one task, so many tasks sort and number the movies instead.
     """
-    start = (page - 1) * page_size
-    top = movie_rank_listing(movies).limit(start + page_size)
-    w = Window.orderBy(F.col("rank").desc_nulls_last(), "movie_id")
-    return (
-        top.withColumn("position", F.row_number().over(w).cast("bigint"))
-        .where(F.col("position") > start)
-        .select("position", "movie_id", "name", "rank")
-    )
+    start, best = (page - 1) * page_size, [F.col("rank").desc_nulls_last(), F.col("movie_id")]
+    if start + page_size <= FIRST_MOVIES:
+        top = movie_rank_listing(movies).limit(start + page_size)
+        numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*best)).cast("bigint"))
+    else:
+        numbered = ordered_index(movies.select("movie_id", "name", "rank"), best, "position")
+    on_page = (F.col("position") > start) & (F.col("position") <= start + page_size)
+    return numbered.where(on_page).select("position", "movie_id", "name", "rank")
 
 
 def career_gaps(roles: DataFrame, movies: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Plan building blocks shared by the jobs: skew-safe top-k and scans."""
+"""Building blocks shared by the jobs: skew-safe top-k and scans, and the steps of an iteration."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,7 +90,7 @@ def running_totals(df: DataFrame, key: list[str], order: str, specs: dict[str, t
     return out.drop(blk, *[f"_{p}_{n}" for n in specs for p in ("v", "r", "o")])
 
 
-def ordered_index(df: DataFrame, order: list[str], name: str, partitions: int | None = None) -> DataFrame:
+def ordered_index(df: DataFrame, order: list[Column | str], name: str, partitions: int | None = None) -> DataFrame:
     """Number rows 1, 2, ... in ascending ``order`` (a total order), without a global window.
 
     The rows are range-partitioned and sorted, then checkpointed so the same
@@ -114,3 +116,18 @@ def ordered_index(df: DataFrame, order: list[str], name: str, partitions: int |
         .withColumn(name, (F.col("_off") + local + 1).cast("bigint"))
         .drop("_pid", "_mid", "_off")
     )
+
+
+def chebyshev_steps(low: float, high: float) -> Iterator[tuple[float, float]]:
+    """How to solve a linear system whose eigenvalues lie between ``low`` and ``high``, round by round.
+
+    Each round's step is ``keep`` times the step before plus ``add`` times what is left over, for the
+    ``(keep, add)`` given here. No other sums over the unknowns are needed.
+    """
+    center, radius = (high + low) / 2, (high - low) / 2
+    yield 0.0, 1 / center
+    rate = radius / center
+    while True:
+        after = 1 / (2 * center / radius - rate)
+        yield after * rate, 2 * after / radius
+        rate = after
