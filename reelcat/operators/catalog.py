@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcat.operators.common import ordered_index, pairs_within, running_totals, top_k_per_group
+from reelcat.operators.common import dealt, ordered_index, pairs_within, running_totals, top_k_per_group
 from reelcat.functions.columns import (
     all_exact,
     exact_mean,
@@ -156,16 +156,16 @@ def top_actors_by_genre(
 
     After aggregation there is one row per (genre, actor); the per-genre top-k
     is salted by actor so that a genre holding most credits is ranked by many
-    tasks.
+    tasks. Actors are looked up after that, too.
     """
-    credits = roles.select("actor_id", "movie_id").join(actors.select("actor_id"), "actor_id", "left_semi")
-    credits = credits.join(movies.select("movie_id", "rank"), "movie_id")
+    credits = dealt(roles.select("actor_id", "movie_id"), "movie_id").join(movies.select("movie_id", "rank"), "movie_id")
     g = genres.where(F.col("genre").isNotNull()).select("movie_id", "genre")
     per = (
         credits.join(g, "movie_id")
         .groupBy("genre", "actor_id")
         .agg(F.count(F.lit(1)).alias("credits"), mean_rating("rank", 2).alias("avg_rank"))
         .where(F.col("credits") >= min_credits)
+        .join(actors.select("actor_id"), "actor_id", "left_semi")
     )
     order = [F.col("avg_rank").desc_nulls_last(), F.col("actor_id")]
     top = top_k_per_group(per, ["genre"], order, k, F.col("actor_id"))

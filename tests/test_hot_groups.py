@@ -23,3 +23,10 @@ def test_means_count_infinite_and_huge_ratings(spark):
     genres = spark.createDataFrame([(1, "a"), (2, "a"), (1, "b"), (3, "b"), (1, "c"), (4, "c")], "movie_id long, genre string")
     means = {r["genre"]: r["avg_rank"] for r in catalog.avg_genres(genres, movies).collect()}
     assert means == {"a": (8 + 1e11) / 2, "b": 5e24, "c": float("inf")}
+
+
+def test_more_rows_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_A_TASK", 10)
+    roles = spark.range(400).select(F.col("id").alias("actor_id"), F.floor(F.col("id") / 2).alias("movie_id"))
+    tasks = common.dealt(roles, "movie_id").select("movie_id", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(tasks) == 200 and len({r["task"] for r in tasks}) > 20
