@@ -58,21 +58,21 @@ def avg_genres_rated_only(genres: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def _credit_ratings(roles: DataFrame, movies: DataFrame) -> DataFrame:
-    return roles.select("actor_id", "movie_id").join(movies.select("movie_id", "rank"), "movie_id")
+    return dealt(roles.select("actor_id", "movie_id"), "movie_id").join(movies.select("movie_id", "rank"), "movie_id")
 
 
 def top_actors(actors: DataFrame, roles: DataFrame, movies: DataFrame, min_credits: int = 3, k: int = 20) -> DataFrame:
     """The k actors with the best mean rating among those with ``min_credits`` credits.
 
-    Credits are aggregated per actor id before names are attached (actor ids
-    are unique), so the name lookup joins one row per actor, not per credit.
+    Credits are aggregated per actor id before they meet the actors, so these joins see
+    one row per actor, not per credit, however many credits one actor has.
     """
     per_actor = (
         _credit_ratings(roles, movies)
-        .join(actors.select("actor_id"), "actor_id", "left_semi")
         .groupBy("actor_id")
         .agg(F.count(F.lit(1)).alias("movie_count"), mean_rating("rank", 2).alias("avg_rank"))
         .where(F.col("movie_count") >= min_credits)
+        .join(actors.select("actor_id"), "actor_id", "left_semi")
     )
     top = per_actor.orderBy(F.col("avg_rank").desc_nulls_last(), "actor_id").limit(k)
     named = top.join(actors.select("actor_id", full_name().alias("actor_name")), "actor_id")
