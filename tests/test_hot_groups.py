@@ -1,7 +1,9 @@
 """Groups that hold many rows, and ratings that no decimal holds."""
 
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, product
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelcat.operators import catalog, common
@@ -30,3 +32,18 @@ def test_more_rows_are_dealt_to_more_tasks(spark, monkeypatch):
     roles = spark.range(400).select(F.col("id").alias("actor_id"), F.floor(F.col("id") / 2).alias("movie_id"))
     tasks = common.dealt(roles, "movie_id").select("movie_id", F.spark_partition_id().alias("task")).distinct().collect()
     assert len(tasks) == 200 and len({r["task"] for r in tasks}) > 20
+
+
+@pytest.mark.parametrize("ordered", [True, False])
+def test_pair_totals_of_split_groups_and_busy_keys(spark, monkeypatch, ordered):
+    monkeypatch.setattr(common, "BLOCK", 20)
+    monkeypatch.setattr(common, "KEY_ROWS", 5)
+    rows = [(k % 7 % 4 or None, k * k % 61 or None, k % 5 + (k % 2 << 40)) for k in range(400)]
+    want = Counter()
+    for (g, a, m), (h, b, n) in product(rows, rows):
+        if g and g == h and a and b and (a < b or (not ordered and a > b)):
+            want[a, b] += m % 1000 * (n % 1000)
+    total = F.sum(F.col("n_a") % 1000 * (F.col("n_b") % 1000)).alias("total")
+    df = spark.createDataFrame(rows, "movie_id long, actor_id long, n long")
+    got = common.pair_totals(df, "movie_id", "actor_id", ["actor_id"], total, ("n",), ordered).collect()
+    assert len(got) == len(want) and {(r["actor_id_a"], r["actor_id_b"]): r["total"] for r in got} == want
