@@ -47,3 +47,10 @@ def test_pair_totals_of_split_groups_and_busy_keys(spark, monkeypatch, ordered):
     df = spark.createDataFrame(rows, "movie_id long, actor_id long, n long")
     got = common.pair_totals(df, "movie_id", "actor_id", ["actor_id"], total, ("n",), ordered).collect()
     assert len(got) == len(want) and {(r["actor_id_a"], r["actor_id_b"]): r["total"] for r in got} == want
+
+
+def test_pairs_of_costars_are_not_shuffled_one_by_one(spark):
+    roles = spark.createDataFrame([(a, m, "") for m in range(3) for a in range(m, 5)], "actor_id long, movie_id long, role string")
+    plan = catalog.costar_pairs_by_id(roles)._jdf.queryExecution().executedPlan().toString()
+    after, made, _ = plan.partition("Generate inline")
+    assert made and "Exchange" not in after
