@@ -57,8 +57,12 @@ def avg_genres_rated_only(genres: DataFrame, movies: DataFrame) -> DataFrame:
     return agg.orderBy(F.col("avg_rank").desc_nulls_last(), F.col("genre").asc_nulls_last())
 
 
+def _credits_by_movie(roles: DataFrame) -> DataFrame:
+    return dealt(roles.select("actor_id", "movie_id"), "movie_id")
+
+
 def _credit_ratings(roles: DataFrame, movies: DataFrame) -> DataFrame:
-    return dealt(roles.select("actor_id", "movie_id"), "movie_id").join(movies.select("movie_id", "rank"), "movie_id")
+    return _credits_by_movie(roles).join(movies.select("movie_id", "rank"), "movie_id")
 
 
 def top_actors(actors: DataFrame, roles: DataFrame, movies: DataFrame, min_credits: int = 3, k: int = 20) -> DataFrame:
@@ -192,18 +196,23 @@ def movies_without_genre(movies: DataFrame, genres: DataFrame) -> DataFrame:
 
 
 def actor_filmography_counts(roles: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per actor id: credits, distinct movies and first and last release year."""
+    """Per actor id: credits, distinct movies and first and last release year.
+
+    An actor's credits in one movie are added up where the movie's credits are, so that
+    movies can be counted without telling them apart again.
+    """
     y = F.when(F.col("year") != 0, F.col("year"))
-    return (
-        roles.select("actor_id", "movie_id")
-        .join(movies.select("movie_id", "year"), "movie_id")
-        .groupBy("actor_id")
-        .agg(
-            F.count(F.lit(1)).alias("credits"),
-            F.count_distinct("movie_id").alias("distinct_movies"),
-            F.min(y).alias("first_year"),
-            F.max(y).alias("last_year"),
-        )
+    per_movie = (
+        _credits_by_movie(roles)
+        .join(movies.select("movie_id", y.alias("y")), "movie_id")
+        .groupBy("movie_id", "actor_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("y").alias("first"), F.max("y").alias("last"))
+    )
+    return per_movie.groupBy("actor_id").agg(
+        F.sum("n").alias("credits"),
+        F.count(F.lit(1)).alias("distinct_movies"),
+        F.min("first").alias("first_year"),
+        F.max("last").alias("last_year"),
     )
 
 

@@ -1,5 +1,6 @@
 """Groups that hold many rows, and ratings that no decimal holds."""
 
+import re
 from collections import Counter
 from itertools import combinations, product
 
@@ -54,3 +55,23 @@ def test_pairs_of_costars_are_not_shuffled_one_by_one(spark):
     plan = catalog.costar_pairs_by_id(roles)._jdf.queryExecution().executedPlan().toString()
     after, made, _ = plan.partition("Generate inline")
     assert made and "Exchange" not in after
+
+
+SPREAD = {
+    "actor_filmography_counts": lambda t: catalog.actor_filmography_counts(t["roles"], t["movies"]),
+}
+
+
+@pytest.mark.parametrize("job", SPREAD)
+def test_more_credits_are_grouped_by_more_tasks(spark, monkeypatch, job):
+    monkeypatch.setattr(common, "ROWS_A_TASK", 10)
+    ids = spark.range(400)
+    tables = {
+        "roles": ids.select((F.col("id") % 90).alias("actor_id"), F.floor(F.col("id") / 2).alias("movie_id")),
+        "movies": ids.select(F.col("id").alias("movie_id"), (F.col("id") % 50 + 1950).alias("year")),
+        "actors": ids.selectExpr("id AS actor_id", "'A' AS first_name", "'B' AS last_name", "'f' AS gender"),
+        "genres": ids.selectExpr("id AS movie_id", "'Drama' AS genre"),
+    }
+    plan = SPREAD[job](tables)._jdf.queryExecution().executedPlan().toString()
+    parts = [int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan)]
+    assert parts and min(parts) >= 40
