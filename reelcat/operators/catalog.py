@@ -561,13 +561,17 @@ def movies_per_year(movies: DataFrame) -> DataFrame:
 
 
 def prolific_actors(roles: DataFrame, movies: DataFrame, actors: DataFrame, k: int = 100) -> DataFrame:
-    """The k actors credited in the most distinct catalog movies."""
+    """The k actors credited in the most distinct catalog movies.
+
+    Movies are counted per actor id before they meet the actors, as in :func:`top_actors`.
+    """
     per = (
-        roles.select("actor_id", "movie_id")
-        .join(movies.select("movie_id"), "movie_id", "left_semi")
-        .join(actors.select("actor_id"), "actor_id", "left_semi")
+        _credits_by_movie(roles)
+        .join(movies.select("movie_id"), "movie_id")
+        .distinct()
         .groupBy("actor_id")
-        .agg(F.count_distinct("movie_id").alias("movies"))
+        .agg(F.count(F.lit(1)).alias("movies"))
+        .join(actors.select("actor_id").distinct(), "actor_id")
     )
     top = per.orderBy(F.col("movies").desc(), "actor_id").limit(k)
     return (
