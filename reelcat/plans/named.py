@@ -32,13 +32,16 @@ def named_query_entry(spark: SparkSession, folder: str, name: str = "avg-genres"
     return run_named(spark, folder, name)
 
 
-# A question the named analytics do not answer: distinct performers per genre.
+# A question the named analytics do not answer: distinct performers per genre. Equal rows are counted before
+# the join: movies without a readable id share the id 0, whose rows would otherwise meet each of each other.
 DEFAULT_SQL = """
-SELECT g.genre, count(DISTINCT r.actor_id) AS actors, count(*) AS credits
-FROM genres g JOIN roles r ON g.movie_id = r.movie_id
-WHERE g.genre IS NOT NULL
-GROUP BY g.genre
-ORDER BY actors DESC, g.genre
+WITH g AS (SELECT movie_id, genre, count(*) AS n FROM genres WHERE genre IS NOT NULL GROUP BY movie_id, genre),
+r AS (SELECT movie_id, actor_id, count(*) AS n FROM roles GROUP BY movie_id, actor_id),
+p AS (SELECT g.genre, r.actor_id, sum(g.n * r.n) AS n FROM g JOIN r ON g.movie_id = r.movie_id GROUP BY g.genre, r.actor_id)
+SELECT genre, count(actor_id) AS actors, CAST(sum(n) AS BIGINT) AS credits
+FROM p
+GROUP BY genre
+ORDER BY actors DESC, genre
 """
 
 

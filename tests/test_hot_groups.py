@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelcat.operators import catalog, common
+from reelcat.plans import named
 
 
 def test_large_cast_gives_every_pair_once_over_many_tasks(spark, monkeypatch):
@@ -76,3 +77,16 @@ def test_more_credits_are_grouped_by_more_tasks(spark, monkeypatch, job):
     plan = SPREAD[job](tables)._jdf.queryExecution().executedPlan().toString()
     parts = [int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan)]
     assert parts and min(parts) >= 40
+
+
+def test_rows_without_a_movie_id_do_not_all_meet_each_other(spark, tmp_path):
+    spark.range(3000).selectExpr("id % 700 AS actor_id", "0L AS movie_id", "'' AS role").write.parquet(f"{tmp_path}/roles.parquet")
+    spark.range(2000).selectExpr("0L AS movie_id", "if(id % 2 = 0, 'Drama', 'Short') AS genre").write.parquet(f"{tmp_path}/genres.parquet")
+    views = {n: spark.read.parquet(f"{tmp_path}/{n}.parquet") for n in ("roles", "genres")}
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    found = spark.sql(named.DEFAULT_SQL)
+    assert [tuple(r) for r in found.collect()] == [("Drama", 700, 3_000_000), ("Short", 700, 3_000_000)]
+    joined = re.search(r"Join .*", found._jdf.queryExecution().optimizedPlan().toString())
+    below = found._jdf.queryExecution().optimizedPlan().toString()[joined.end():]
+    assert below.count("Aggregate [movie_id") == 2
