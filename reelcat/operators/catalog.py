@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcat.operators.common import dealt, ordered_index, pair_totals, running_totals, top_k_per_group
+from reelcat.operators.common import dealt, ordered_index, pair_totals, running_totals, task_count, top_k_per_group
 from reelcat.functions.columns import (
     all_exact,
     exact_mean,
@@ -537,8 +537,10 @@ def gender_share_by_genre(roles: DataFrame, actors: DataFrame, genres: DataFrame
     gender = F.upper(strip_ws("gender"))
     gender = F.when(gender.isNull() | (gender == ""), F.lit("unknown")).otherwise(gender)
     per_movie = (
-        roles.select("actor_id", "movie_id")
+        dealt(roles.select("actor_id", "movie_id"), "actor_id")
         .join(actors.select("actor_id", gender.alias("gender")), "actor_id")
+        .select("movie_id", "gender")
+        .repartition(task_count(roles), "movie_id")
         .groupBy("movie_id", "gender")
         .agg(F.count(F.lit(1)).alias("c"))
     )

@@ -61,6 +61,7 @@ def test_pairs_of_costars_are_not_shuffled_one_by_one(spark):
 SPREAD = {
     "actor_filmography_counts": lambda t: catalog.actor_filmography_counts(t["roles"], t["movies"]),
     "prolific_actors": lambda t: catalog.prolific_actors(t["roles"], t["movies"], t["actors"]),
+    "gender_share_by_genre": lambda t: catalog.gender_share_by_genre(t["roles"], t["actors"], t["genres"]),
 }
 
 
