@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelcat.functions.columns import full_name, fold, strip_ws
+from reelcat.operators.common import dealt
 
 
 def repeated_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
@@ -35,9 +36,8 @@ def primary_key_audit(sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str, label: str) -> DataFrame:
     """Non-null child values with no parent row, and how many child rows hold each."""
-    values = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("key_value")).agg(
-        F.count(F.lit(1)).alias("orphan_rows")
-    )
+    held = child.where(F.col(column).isNotNull()).select(F.col(column).alias("key_value"))
+    values = dealt(held, "key_value").groupBy("key_value").agg(F.count(F.lit(1)).alias("orphan_rows"))
     keys = parent.select(F.col(parent_key).alias("key_value"))
     return values.join(keys, "key_value", "left_anti").select(F.lit(label).alias("child"), "key_value", "orphan_rows")
 

@@ -7,7 +7,7 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from reelcat.operators import catalog, common
+from reelcat.operators import catalog, common, quality
 from reelcat.plans import named
 
 
@@ -62,6 +62,7 @@ SPREAD = {
     "actor_filmography_counts": lambda t: catalog.actor_filmography_counts(t["roles"], t["movies"]),
     "prolific_actors": lambda t: catalog.prolific_actors(t["roles"], t["movies"], t["actors"]),
     "gender_share_by_genre": lambda t: catalog.gender_share_by_genre(t["roles"], t["actors"], t["genres"]),
+    "foreign_key_audit": lambda t: quality.foreign_key_audit(t["genres"], t["roles"], t["genres"], t["movies"], t["actors"]),
 }
 
 
