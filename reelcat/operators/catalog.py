@@ -315,9 +315,9 @@ def genre_cooccurrence(genres: DataFrame) -> DataFrame:
 
 def actor_genre_profile(roles: DataFrame, genres: DataFrame) -> DataFrame:
     """Distinct movies per (actor, genre)."""
-    am = roles.select("actor_id", "movie_id").distinct()
     mg = genres.where(F.col("genre").isNotNull()).select("movie_id", "genre").distinct()
-    return am.join(mg, "movie_id").groupBy("actor_id", "genre").agg(F.count(F.lit(1)).alias("movies"))
+    rows = _credits_by_movie(roles).distinct().join(mg, "movie_id").select("actor_id", "genre")
+    return rows.repartition(task_count(roles), "actor_id", "genre").groupBy("actor_id", "genre").agg(F.count(F.lit(1)).alias("movies"))
 
 
 def role_name_frequency(roles: DataFrame, k: int = 50) -> DataFrame:

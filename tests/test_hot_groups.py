@@ -64,6 +64,7 @@ SPREAD = {
     "gender_share_by_genre": lambda t: catalog.gender_share_by_genre(t["roles"], t["actors"], t["genres"]),
     "foreign_key_audit": lambda t: quality.foreign_key_audit(t["genres"], t["roles"], t["genres"], t["movies"], t["actors"]),
     "career_gaps": lambda t: catalog.career_gaps(t["roles"], t["movies"]),
+    "actor_genre_profile": lambda t: catalog.actor_genre_profile(t["roles"], t["genres"]),
 }
 
 
