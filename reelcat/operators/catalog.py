@@ -180,7 +180,7 @@ def top_actors_by_genre(
 
 def movie_cast_size(movies: DataFrame, roles: DataFrame) -> DataFrame:
     """Credits and distinct actors of every movie, zero for movies without credits."""
-    per = roles.groupBy("movie_id").agg(
+    per = dealt(roles.select("movie_id", "actor_id"), "movie_id").groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("credits"), F.count_distinct("actor_id").alias("distinct_actors")
     )
     return movies.select("movie_id").join(per, "movie_id", "left").select(

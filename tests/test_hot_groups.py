@@ -65,6 +65,7 @@ SPREAD = {
     "foreign_key_audit": lambda t: quality.foreign_key_audit(t["genres"], t["roles"], t["genres"], t["movies"], t["actors"]),
     "career_gaps": lambda t: catalog.career_gaps(t["roles"], t["movies"]),
     "actor_genre_profile": lambda t: catalog.actor_genre_profile(t["roles"], t["genres"]),
+    "movie_cast_size": lambda t: catalog.movie_cast_size(t["movies"], t["roles"]),
 }
 
 
