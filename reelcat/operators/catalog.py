@@ -623,4 +623,4 @@ def career_gaps(roles: DataFrame, movies: DataFrame) -> DataFrame:
     some, year = F.col("g.gap") > 0, -F.col("g.back")
     return longest.select(
         "actor_id", F.col("g.gap").alias("gap_years"), F.when(some, year + 1).alias("gap_from"), F.when(some, year + F.col("g.gap")).alias("gap_to")
-    )
+    ).orderBy("actor_id")
