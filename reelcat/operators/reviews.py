@@ -3,8 +3,8 @@
 Every movie and every reviewer has a lean: how far their scores lie from the overall mean once the other
 side's leans are taken off, drawn towards 0 as though ``PRIOR`` more reviews had agreed with the mean. Each
 depends on the other, which makes one linear system. The reviewers' leans follow from the movies', so only the
-movies' are solved for, by Chebyshev's iteration. Reviews are first added up by movie and reviewer, and each
-round passes sums between the two, so nobody's reviews are ever gathered in one place.
+movies' are solved for, by conjugate gradients. Reviews are first added up by movie and reviewer and kept both by
+movie and by reviewer, so that each round shuffles nothing but sums.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcat.operators.common import chebyshev_steps
+from reelcat.operators.common import conjugate_gradients, fixed_partitions
 from reelcat.sources.storage import publish, read_published
 
 #: Reviews that just repeat the mean, added to each movie and each reviewer.
@@ -33,38 +33,38 @@ def leans(reviews: DataFrame, accuracy: float = 0.001) -> tuple[DataFrame, DataF
     score, the overall mean plus the movie's lean, is within ``accuracy`` of the exact one, as a share of it.
     """
     links = reviews.groupBy("movie_id", "reviewer_id").agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("total")).checkpoint()
-    added = [F.sum("n").alias("reviews"), F.sum("total").alias("total")]
-    movies, reviewers = links.groupBy("movie_id").agg(*added), links.groupBy("reviewer_id").agg(*added)
     mean = F.lit(links.agg(F.sum("total") / F.sum("n")).first()[0]).cast("double")
-    # Changing all movies' leans by 1 changes what follows for them from the reviewers' by at most this share.
-    share = 1.0
-    for side in (movies, reviewers):
-        most = side.agg(F.max("reviews")).first()[0] or 1
-        share *= most / (most + PRIOR)
-
     beyond, weight = F.col("total") - F.col("reviews") * mean, F.col("reviews") + PRIOR
+    added = [F.sum("n").alias("reviews"), F.sum("total").alias("total")]
 
-    def given_back(leaning: DataFrame) -> DataFrame:
-        """``movie_id, back``: the reviewers' leans added up over each movie's reviews."""
-        return links.join(leaning.select("reviewer_id", "lean"), "reviewer_id").groupBy("movie_id").agg(F.sum(F.col("n") * F.col("lean")).alias("back"))
-
-    def taken(state: DataFrame, change: str) -> DataFrame:
-        """``reviewer_id, lean``: how much less the reviewers lean when the movies' leans grow by ``change``."""
-        met = links.join(state.select("movie_id", F.col(change).alias("change")), "movie_id")
-        return met.groupBy("reviewer_id").agg((F.sum(F.col("n") * F.col("change")) / (F.sum("n") + PRIOR)).alias("lean"))
-
-    alone, steps = reviewers.withColumn("lean", beyond / weight), chebyshev_steps(1 - share, 1.0)
-    rest = (beyond - F.col("back")) / weight
-    state = movies.join(given_back(alone), "movie_id").select(
-        "movie_id", "reviews", "total", F.lit(0.0).alias("value"), rest.alias("rest"), (rest * next(steps)[1]).alias("step")).checkpoint()
-    for keep, add in steps:
-        state = state.join(given_back(taken(state, "step")), "movie_id").select(
-            "movie_id", "reviews", "total", (F.col("value") + F.col("step")).alias("value"),
-            (F.col("rest") - F.col("step") + F.col("back") / weight).alias("rest"), "step")
-        state = state.withColumn("step", keep * F.col("step") + add * F.col("rest")).checkpoint()
-        worst, least = state.agg(F.max(F.abs("rest")), F.min(F.greatest(F.abs(mean + F.col("value")), F.lit(SMALLEST)))).first()
-        if worst is None or worst / (1 - share) <= least * accuracy / (1 + accuracy):
-            break
+    with fixed_partitions(reviews.sparkSession, links.count()):
+        of_movies, of_reviewers = (links.repartition(key).sortWithinPartitions(key).checkpoint() for key in ("movie_id", "reviewer_id"))
+        movies, reviewers = of_movies.groupBy("movie_id").agg(*added), of_reviewers.groupBy("reviewer_id").agg(*added)
+        # Changing all movies' leans by 1 changes what follows for them from the reviewers' by at most this share.
+        share = 1.0
+        for side in (movies, reviewers):
+            most = side.agg(F.max("reviews")).first()[0] or 1
+            share *= most / (most + PRIOR)
+
+        def given_back(leaning: DataFrame) -> DataFrame:
+            """``movie_id, back``: the reviewers' leans added up over each movie's reviews."""
+            return of_reviewers.join(leaning.select("reviewer_id", "lean"), "reviewer_id").groupBy("movie_id").agg(F.sum(F.col("n") * F.col("lean")).alias("back"))
+
+        def taken(state: DataFrame, change: str) -> DataFrame:
+            """``reviewer_id, lean``: how much less the reviewers lean when the movies' leans grow by ``change``."""
+            met = of_movies.join(state.select("movie_id", F.col(change).alias("change")), "movie_id")
+            return met.groupBy("reviewer_id").agg((F.sum(F.col("n") * F.col("change")) / (F.sum("n") + PRIOR)).alias("lean"))
+
+        def image(state: DataFrame) -> DataFrame:
+            """A movie's step less what follows for it from the reviewers, who lean less for it."""
+            own = state.select("movie_id", "reviews", F.col("step").alias("own"))
+            return own.join(given_back(taken(state, "step")), "movie_id").select("movie_id", (F.col("own") - F.col("back") / weight).alias("image"))
+
+        alone = reviewers.withColumn("lean", beyond / weight)
+        start = movies.join(given_back(alone), "movie_id").select(
+            "movie_id", "reviews", "total", F.lit(0.0).alias("value"), ((beyond - F.col("back")) / weight).alias("rest"))
+        smallest = F.greatest(F.abs(mean + F.col("value")), F.lit(SMALLEST))
+        state = conjugate_gradients(start, "movie_id", weight, image, smallest, (1 - share) * accuracy / (1 + accuracy))
 
     average = (F.col("total") / F.col("reviews")).alias("avg_score")
     known = alone.join(taken(state, "value").withColumnRenamed("lean", "of_movies"), "reviewer_id")
